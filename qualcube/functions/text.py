@@ -29,8 +29,15 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
-    return F.trim(_col(c), F.lit(WHITESPACE))
+    """Remove leading and trailing Unicode white space.
+
+    Most values have no surrounding white space, so the character-set trim only runs when the
+    first or last character is white space.
+    """
+    c = _col(c)
+    chars = list(WHITESPACE)
+    edge = F.substring(c, 1, 1).isin(chars) | F.substring(c, -1, 1).isin(chars)
+    return F.when(edge, F.trim(c, F.lit(WHITESPACE))).otherwise(c)
 
 
 def null_words(c: Column | str, words: Iterable[str] = NULL_WORDS) -> Column:
@@ -40,7 +47,8 @@ def null_words(c: Column | str, words: Iterable[str] = NULL_WORDS) -> Column:
 
 
 def clean_text(c: Column | str, words: Iterable[str] = NULL_WORDS) -> Column:
-    """Strip, then null the null words."""
+    """Strip, then null the null words. Inside a wide projection prefer ``strip_ws`` in one
+    ``select`` and ``null_words`` in the next, so each value is stripped once."""
     return null_words(strip_ws(c), words)
 
 

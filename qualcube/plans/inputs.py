@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualcube.plans import service_requests as sr
-from qualcube.sources.tables import load_table, with_file_position
+from qualcube.sources.tables import load_table, spread, with_file_position
 
 
 def landed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed request lines: 21 raw text columns plus file, line number and load time."""
-    return load_table(spark, base_dir, "service_requests").select(*sr.BRONZE_COLUMNS)
+    return spread(load_table(spark, base_dir, "service_requests").select(*sr.BRONZE_COLUMNS))
 
 
 def bronze_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,5 +25,9 @@ def raw_offices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def silver_offices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The Silver office dimension. It is a small directory (bounded by the number of
+    offices, not by request volume) that every request job joins and size-checks, so it is
+    cached: Spark matches the same plan to the cached data in later jobs, and recomputes lost
+    blocks from the plan if an executor goes away."""
     raw = raw_offices(spark, base_dir)
-    return sr.clean_offices(raw, [F.col("_file"), F.col("_row")])
+    return sr.clean_offices(raw, [F.col("_file"), F.col("_row")]).cache()

@@ -115,10 +115,9 @@ def clean_offices(raw: DataFrame, order: list[Column]) -> DataFrame:
     """Silver office dimension: trimmed text without null words, lower-cased category with
     'desconocida' recoded to 'otra', phone digits (at least 7) and well-formed e-mail; the first
     row per office id in file order (``order``), null ids forming one group."""
-    cleaned = raw.select(
-        *[clean_text(c).alias(c) for c in OFFICE_COLUMNS],
-        *[o.alias(f"_ord{i}") for i, o in enumerate(order)],
-    )
+    ordered = raw.select(*OFFICE_COLUMNS, *[o.alias(f"_ord{i}") for i, o in enumerate(order)])
+    keep = [f"_ord{i}" for i in range(len(order))]
+    cleaned = strip_then(ordered, OFFICE_COLUMNS, null_words, keep)
     cleaned = cleaned.withColumns({
         "categoria_principal": recode_expr(F.lower("categoria_principal"), OFFICE_CATEGORY_FIXES),
         "telefono_contacto": phone_or_null(F.col("telefono_contacto"), min_len=OFFICE_PHONE_MIN_DIGITS),
@@ -132,7 +131,8 @@ def clean_offices(raw: DataFrame, order: list[Column]) -> DataFrame:
 # Requests: pass one, rules, pass two, deduplication
 
 def _pass_one_text(c: str) -> Column:
-    v = clean_text(c)
+    """Pass-one value of a text column that has already been stripped."""
+    v = null_words(c)
     if c in CATEGORICALS:
         v = F.lower(v)
     if c == "status":
@@ -140,16 +140,20 @@ def _pass_one_text(c: str) -> Column:
     return v
 
 
+def strip_then(df: DataFrame, cols, finish, keep=()) -> DataFrame:
+    """Strip ``cols`` in one projection and apply ``finish(name)`` in the next, so that each
+    value is stripped once even where ``finish`` reads it several times."""
+    stripped = df.select(*[strip_ws(c).alias(c) for c in cols], *[F.col(k) for k in keep])
+    return stripped.select(*[finish(c).alias(c) for c in cols], *[F.col(k) for k in keep])
+
+
 def clean_requests_pass_one(bronze: DataFrame, offices: DataFrame, opts: SilverOptions = SilverOptions()) -> DataFrame:
     """First cleaning pass over Bronze rows; every row is kept.
 
     Adds ``_office_known`` and ``_category_known`` markers for the rules. Lineage columns pass
     through.
     """
-    text = bronze.select(
-        *[_pass_one_text(c).alias(c) for c in REQUEST_COLUMNS],
-        *[F.col(c) for c in LINEAGE],
-    )
+    text = strip_then(bronze, REQUEST_COLUMNS, _pass_one_text, LINEAGE)
     created_ts = parse_iso_timestamp("created_at")
     closed_ts = parse_iso_timestamp("closed_at")
     lat_lo, lat_hi, lon_lo, lon_hi = CLEANING_BOX
@@ -253,15 +257,19 @@ def gold_rows(silver: DataFrame, offices: DataFrame, max_rows: int = 1_000_000)
     normalized ('desconocido' for null, '', 'nan', 'none'), status typo fixed, negative hours
     and out-of-range ratings nulled and cost made absolute."""
     joined = enrich(silver, offices, "office_id", "_office", max_rows)
-    norm = {}
-    for c in GOLD_NORMALIZED:
-        v = F.lower(strip_ws(c))
+
+    def unknown(c: str) -> Column:
+        v = F.lower(F.col(c))
         v = F.when(v.isNull() | v.isin("", "nan", "none"), F.lit(UNKNOWN)).otherwise(v)
-        norm[c] = recode_expr(v, STATUS_FIXES) if c == "status" else v
-    norm["resolution_hours"] = F.when(F.col("resolution_hours") >= 0, F.col("resolution_hours"))
-    norm["satisfaction_rating"] = within("satisfaction_rating", *RATING_RANGE)
-    norm["cost_soles"] = F.abs("cost_soles")
-    return joined.withColumns(norm)
+        return recode_expr(v, STATUS_FIXES) if c == "status" else v
+
+    others = [c for c in joined.columns if c not in GOLD_NORMALIZED]
+    norm = strip_then(joined, GOLD_NORMALIZED, unknown, others)
+    return norm.withColumns({
+        "resolution_hours": F.when(F.col("resolution_hours") >= 0, F.col("resolution_hours")),
+        "satisfaction_rating": within("satisfaction_rating", *RATING_RANGE),
+        "cost_soles": F.abs("cost_soles"),
+    }).select(*joined.columns)
 
 
 def gold_cube(rows: DataFrame) -> DataFrame:
