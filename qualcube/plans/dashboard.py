@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualcube.operators import serving as S
+from qualcube.operators.views import answer_views_kpis, answer_views_trends
 from qualcube.plans.gold import cube_for, rows_for
+from qualcube.plans.service_requests import gold_cube
 from qualcube.sources.layers import export_csv, read_csv_export, read_layer, write_layer
+from qualcube.sources.tables import load_table
 from qualcube.sources.workspace import new_run_dir
 
 DEFAULT = S.Selection()
@@ -75,3 +78,15 @@ def filtered_csv_export(spark: SparkSession, base_dir: str, sel: S.Selection = D
     cube = read_layer(spark, cube_path)
     path = export_csv(S.slice_cube(cube, sel), new_run_dir(spark, "dashboard_export"))
     return read_csv_export(spark, path, cube.schema)
+
+
+
+def dashboard_view_batch_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline KPIs of every stored dashboard view, weighted or not as each view asks."""
+    rows = rows_for(spark, base_dir)
+    return answer_views_kpis(load_table(spark, base_dir, "dashboard_views"), gold_cube(rows), rows)
+
+
+def dashboard_view_batch_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly request trend of every stored dashboard view."""
+    return answer_views_trends(load_table(spark, base_dir, "dashboard_views"), cube_for(spark, base_dir))
