@@ -150,8 +150,8 @@ def strip_then(df: DataFrame, cols, finish, keep=()) -> DataFrame:
 def clean_requests_pass_one(bronze: DataFrame, offices: DataFrame, opts: SilverOptions = SilverOptions()) -> DataFrame:
     """First cleaning pass over Bronze rows; every row is kept.
 
-    Adds ``_office_known`` and ``_category_known`` markers for the rules. Lineage columns pass
-    through.
+    Adds the ``_category_known`` marker for the rules and ``_office_as_landed`` (the cleaned
+    office id before unknown ids are nulled). Lineage columns pass through.
     """
     text = strip_then(bronze, REQUEST_COLUMNS, _pass_one_text, LINEAGE)
     created_ts = parse_iso_timestamp("created_at")
@@ -191,6 +191,7 @@ def clean_requests_pass_one(bronze: DataFrame, offices: DataFrame, opts: SilverO
         *[F.when(F.col("_office_known"), F.col(c)).alias(c) if c == "office_id" else F.col(c) for c in REQUEST_COLUMNS],
         *[F.col(c) for c in LINEAGE],
         F.coalesce(F.col("_category_known"), F.lit(False)).alias("_category_known"),
+        F.col("office_id").alias("_office_as_landed"),
     )
 
 

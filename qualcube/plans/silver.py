@@ -11,6 +11,7 @@ from qualcube.functions.temporal import parse_iso_timestamp
 from qualcube.functions.text import digits_only, matches_email, strip_ws
 from qualcube.operators import rules as R
 from qualcube.operators.dedup import dropped_by_keep_best
+from qualcube.operators.lookups import checked_broadcast
 from qualcube.operators.profiling import duplicate_count, iqr_outliers, null_profile, value_distribution
 from qualcube.plans import service_requests as sr
 from qualcube.plans.inputs import bronze_requests, raw_offices, silver_offices
@@ -203,3 +204,33 @@ def approx_iqr_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """IQR outlier counts of Silver hours, cost and rating with approximate quartiles (rank
     error 1/10000, well inside 1%)."""
     return iqr_outliers(silver_for(spark, base_dir), OUTLIER_COLUMNS, approx=True, accuracy=10000)
+
+
+def _row_rule_counts(tagged: DataFrame) -> list:
+    return [F.count_if(F.array_contains("failed_rules", r.name)).alias(r.name)
+            for r in sr.request_rules() if r.is_row_rule]
+
+
+def monthly_quality_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month of creation (null for rows without a usable creation date): raw rows,
+    discarded rows, discard rate and one violation count per row rule."""
+    tagged = sr.tag_requests(bronze_requests(spark, base_dir), silver_offices(spark, base_dir))
+    agg = tagged.groupBy(F.trunc("created_at", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count_if("_discard").alias("discarded_rows"), *_row_rule_counts(tagged))
+    return agg.withColumn("discard_rate", F.try_divide(F.col("discarded_rows").cast("double"), F.col("raw_rows")))
+
+
+def office_quality_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per office id as landed (cleaned, before unknown ids are nulled): raw, valid and
+    discarded rows, discard rate, and the directory's name when the office is known."""
+    offices = silver_offices(spark, base_dir)
+    tagged = sr.tag_requests(bronze_requests(spark, base_dir), offices)
+    agg = tagged.groupBy(F.col("_office_as_landed").alias("office_id")).agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count_if(~F.col("_discard")).alias("valid_rows"),
+        F.count_if("_discard").alias("discarded_rows"))
+    names = offices.select("office_id", "office_name").where(F.col("office_id").isNotNull())
+    out = agg.join(checked_broadcast(names), "office_id", "left")
+    return out.select(
+        "office_id", "office_name", F.col("office_name").isNotNull().alias("known_office"), "raw_rows",
+        "valid_rows", "discarded_rows",
+        F.try_divide(F.col("discarded_rows").cast("double"), F.col("raw_rows")).alias("discard_rate"))
