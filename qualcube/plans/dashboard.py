@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from qualcube.operators import serving as S
 from qualcube.operators.views import answer_views_kpis, answer_views_trends
 from qualcube.plans.gold import cube_for, rows_for
-from qualcube.plans.service_requests import gold_cube
-from qualcube.sources.layers import export_csv, read_csv_export, read_layer, write_layer
+from qualcube.sources.layers import export_csv, read_csv_export
 from qualcube.sources.tables import load_table
 from qualcube.sources.workspace import new_run_dir
 
@@ -74,8 +73,7 @@ def backlog_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 def filtered_csv_export(spark: SparkSession, base_dir: str, sel: S.Selection = DEFAULT) -> DataFrame:
     """Write the selection's cube rows as CSV with a header, and return them read back from
     the file with the cube's column types."""
-    cube_path = write_layer(cube_for(spark, base_dir), new_run_dir(spark, "gold_kpi_cube"))
-    cube = read_layer(spark, cube_path)
+    cube = cube_for(spark, base_dir)
     path = export_csv(S.slice_cube(cube, sel), new_run_dir(spark, "dashboard_export"))
     return read_csv_export(spark, path, cube.schema)
 
@@ -83,8 +81,8 @@ def filtered_csv_export(spark: SparkSession, base_dir: str, sel: S.Selection = D
 
 def dashboard_view_batch_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline KPIs of every stored dashboard view, weighted or not as each view asks."""
-    rows = rows_for(spark, base_dir)
-    return answer_views_kpis(load_table(spark, base_dir, "dashboard_views"), gold_cube(rows), rows)
+    return answer_views_kpis(load_table(spark, base_dir, "dashboard_views"), cube_for(spark, base_dir),
+                             rows_for(spark, base_dir))
 
 
 def dashboard_view_batch_trends(spark: SparkSession, base_dir: str) -> DataFrame:

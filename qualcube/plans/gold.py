@@ -13,7 +13,8 @@ from qualcube.operators.cube import (
 from qualcube.operators.serving import select_grain
 from qualcube.plans import service_requests as sr
 from qualcube.plans.inputs import bronze_requests, silver_offices
-from qualcube.plans.silver import build_silver
+from qualcube.plans.silver import stored_silver
+from qualcube.plans.stored import stored
 from qualcube.sources.layers import read_layer, write_layer
 from qualcube.sources.workspace import new_run_dir
 
@@ -21,14 +22,14 @@ CUBE_KEYS = ("is_lifetime", *CALENDAR, *sr.GOLD_DIMENSIONS)
 
 
 def rows_for(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gold rows R: Silver requests joined to Silver offices and normalized."""
-    offices = silver_offices(spark, base_dir)
-    silver = sr.silver_requests(build_silver(bronze_requests(spark, base_dir), offices))
-    return sr.gold_rows(silver, offices)
+    """Gold rows R: stored Silver requests joined to Silver offices and normalized."""
+    return sr.gold_rows(stored_silver(spark, base_dir), silver_offices(spark, base_dir))
 
 
 def cube_for(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sr.gold_cube(rows_for(spark, base_dir))
+    """The stored Gold cube (built once per session for these inputs)."""
+    return stored(spark, base_dir, "gold_cube", ("service_requests", "offices"),
+                  lambda: sr.gold_cube(rows_for(spark, base_dir)))
 
 
 # --- jobs -------------------------------------------------------------------------------------
@@ -36,7 +37,7 @@ def cube_for(spark: SparkSession, base_dir: str) -> DataFrame:
 def gold_kpi_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver to Gold: the 33-column KPI cube at monthly and lifetime grain, written as one
     table and read back."""
-    path = write_layer(cube_for(spark, base_dir), new_run_dir(spark, "gold_kpi_cube"))
+    path = write_layer(sr.gold_cube(rows_for(spark, base_dir)), new_run_dir(spark, "gold_kpi_cube"))
     return read_layer(spark, path)
 
 
@@ -170,9 +171,4 @@ def reconcile(bronze: DataFrame, silver: DataFrame, cube: DataFrame) -> DataFram
 
 
 def layer_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    bronze = bronze_requests(spark, base_dir)
-    offices = silver_offices(spark, base_dir)
-    silver_path = write_layer(sr.silver_requests(build_silver(bronze, offices)), new_run_dir(spark, "silver_requests"))
-    silver = read_layer(spark, silver_path)
-    cube = sr.gold_cube(sr.gold_rows(silver, offices))
-    return reconcile(bronze, silver, cube)
+    return reconcile(bronze_requests(spark, base_dir), stored_silver(spark, base_dir), cube_for(spark, base_dir))

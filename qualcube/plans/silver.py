@@ -17,6 +17,7 @@ from qualcube.plans import service_requests as sr
 from qualcube.plans.inputs import bronze_requests, raw_offices, silver_offices
 from qualcube.sources.layers import read_layer, write_layer
 from qualcube.sources.workspace import new_run_dir
+from qualcube.plans.stored import stored
 
 
 def build_silver(bronze: DataFrame, offices: DataFrame, opts: sr.SilverOptions = sr.SilverOptions()) -> DataFrame:
@@ -32,6 +33,16 @@ def silver_for(spark: SparkSession, base_dir: str, opts: sr.SilverOptions = sr.S
     return sr.silver_requests(silver_state_for(spark, base_dir, opts))
 
 
+def stored_silver_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The Silver state as a stored table (built once per session for these inputs)."""
+    return stored(spark, base_dir, "silver_state", ("service_requests", "offices"),
+                  lambda: silver_state_for(spark, base_dir))
+
+
+def stored_silver(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sr.silver_requests(stored_silver_state(spark, base_dir))
+
+
 # --- jobs -------------------------------------------------------------------------------------
 
 def silver_offices_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,7 +174,7 @@ def silver_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality report for requests and offices, raw and clean."""
     offices = silver_offices(spark, base_dir)
     bronze = bronze_requests(spark, base_dir)
-    silver = sr.silver_requests(build_silver(bronze, offices))
+    silver = stored_silver(spark, base_dir)
     offices_raw = sr.map_null_words(raw_offices(spark, base_dir), sr.OFFICE_COLUMNS).select(*sr.OFFICE_COLUMNS)
     return quality_report(bronze, offices_raw, silver, offices)
 
@@ -171,7 +182,7 @@ def silver_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def categorical_value_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct values and their frequencies for each categorical column of Silver requests."""
     cols = ("channel", "request_type", "category", "subcategory", "status", "priority", "department", "province", "district")
-    return value_distribution(silver_for(spark, base_dir), cols)
+    return value_distribution(stored_silver(spark, base_dir), cols)
 
 
 def resolution_outliers(silver: DataFrame, k: float = 1.5) -> DataFrame:
@@ -186,7 +197,7 @@ def resolution_outliers(silver: DataFrame, k: float = 1.5) -> DataFrame:
 
 
 def resolution_outlier_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return resolution_outliers(silver_for(spark, base_dir))
+    return resolution_outliers(stored_silver(spark, base_dir))
 
 
 def incoherent_hours(silver: DataFrame, tolerance: float = 24.0) -> DataFrame:
@@ -197,13 +208,13 @@ def incoherent_hours(silver: DataFrame, tolerance: float = 24.0) -> DataFrame:
 
 
 def incoherent_hours_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return incoherent_hours(silver_for(spark, base_dir))
+    return incoherent_hours(stored_silver(spark, base_dir))
 
 
 def approx_iqr_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """IQR outlier counts of Silver hours, cost and rating with approximate quartiles (rank
     error 1/10000, well inside 1%)."""
-    return iqr_outliers(silver_for(spark, base_dir), OUTLIER_COLUMNS, approx=True, accuracy=10000)
+    return iqr_outliers(stored_silver(spark, base_dir), OUTLIER_COLUMNS, approx=True, accuracy=10000)
 
 
 def _row_rule_counts(tagged: DataFrame) -> list:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 
 def write_layer(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -52,10 +53,11 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 def has_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished its job commit (``_SUCCESS`` exists)."""
-    jvm = spark.sparkContext._jvm
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return p.getFileSystem(hconf).exists(p)
+    try:
+        spark.read.text(path.rstrip("/") + "/_SUCCESS").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
 
 
 def lit_date(d: str):
