@@ -142,4 +142,4 @@ def quality_log(tagged: DataFrame, rules: Sequence[Rule], discard: str = "_disca
         )
         for i, (sec, name, disc) in enumerate(entries)
     ]))
-    return row.select(stacked.alias("e")).select("e.*")
+    return row.select(stacked.alias("e")).select("e.*").drop("position")

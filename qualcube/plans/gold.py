@@ -15,6 +15,7 @@ from qualcube.plans import service_requests as sr
 from qualcube.plans.inputs import bronze_requests, silver_offices
 from qualcube.plans.silver import stored_silver
 from qualcube.plans.stored import stored
+from qualcube.plans.sqltext import with_layers
 from qualcube.sources.layers import read_layer, write_layer
 from qualcube.sources.workspace import new_run_dir
 
@@ -55,7 +56,8 @@ def request_detail(rows: DataFrame) -> DataFrame:
         F.when(dated, F.month(d)).otherwise(0).cast("int").alias("month"),
         F.when(dated, F.weekofyear(d)).otherwise(0).cast("int").alias("week"),
         "resolution_hours",
-        F.bround(F.col("resolution_hours") / 24.0, 2).alias("resolution_days"),
+        # half-even to 2 places on the scaled double, as numpy and pandas round
+        (F.rint(F.col("resolution_hours") / 24.0 * 100.0) / 100.0).alias("resolution_days"),
         "satisfaction_rating", "cost_soles",
         (F.col("status") == "cerrado").cast("int").alias("is_closed"),
         F.coalesce(F.col("resolution_hours") > sr.KPIS.sla_hours, F.lit(False)).cast("int").alias("sla_breach"),
@@ -89,7 +91,8 @@ def derived_kpi_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cube row: backlog rate, high-impact closures, satisfaction per closure, cost per
     request and per closed case, and mean resolution days."""
     cube = cube_for(spark, base_dir)
-    return cube.select(*CUBE_KEYS, *[e.alias(n) for n, e in derived_kpi_exprs().items()])
+    keys = [k for k in CUBE_KEYS if k != "month_start"]
+    return cube.select(*keys, *[e.alias(n) for n, e in derived_kpi_exprs().items()])
 
 
 def gold_rollup_office_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,3 +175,92 @@ def reconcile(bronze: DataFrame, silver: DataFrame, cube: DataFrame) -> DataFram
 
 def layer_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile(bronze_requests(spark, base_dir), stored_silver(spark, base_dir), cube_for(spark, base_dir))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+GOLD_KPI_CUBE_SQL = with_layers("SELECT * FROM gold_cube")
+GOLD_REQUEST_DETAIL_SQL = with_layers("""
+SELECT request_id, citizen_id, office_id, office_name, categoria_principal, request_type, category, subcategory,
+       channel, status, priority, department, province, district, created_at, closed_at,
+       CAST(coalesce(year(created_at), 0) AS INTEGER) AS year, CAST(coalesce(month(created_at), 0) AS INTEGER) AS month,
+       CAST(coalesce(weekofyear(created_at), 0) AS INTEGER) AS week, resolution_hours,
+       round_even(resolution_hours / 24 * 100, 0) / 100 AS resolution_days, satisfaction_rating, cost_soles,
+       CAST(status = 'cerrado' AS INTEGER) AS is_closed, CAST(coalesce(resolution_hours > 72, false) AS INTEGER) AS sla_breach
+FROM gold_rows WHERE request_id IS NOT NULL
+""")
+WEEKLY_REQUEST_TREND_SQL = with_layers("""
+SELECT CAST(isoyear(created_at) AS INTEGER) AS iso_year, CAST(weekofyear(created_at) AS INTEGER) AS week,
+       count(*) AS total_requests, count(*) FILTER (WHERE status = 'cerrado') AS closed_requests,
+       count(*) FILTER (WHERE resolution_hours > 72) AS sla_breach_count,
+       count(*) FILTER (WHERE resolution_hours > 72) / count(*) AS sla_breach_rate
+FROM gold_rows WHERE request_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2
+""")
+_KEYS_SQL = "is_lifetime, year, month, " + ", ".join(sr.GOLD_DIMENSIONS)
+DERIVED_KPI_TABLE_SQL = with_layers(f"""
+SELECT {_KEYS_SQL},
+       open_requests / nullif(total_requests, 0) AS backlog_rate,
+       closed_requests * high_priority_rate AS high_impact_closed,
+       high_satisfaction_count / nullif(closed_requests, 0) AS high_satisfaction_per_closed,
+       total_cost_soles / nullif(total_requests, 0) AS cost_per_request,
+       total_cost_soles / nullif(closed_requests, 0) AS cost_per_closed,
+       avg_resolution_hours / 24 AS avg_resolution_days
+FROM gold_cube
+""")
+GOLD_ROLLUP_OFFICE_MONTH_SQL = with_layers("""
+SELECT office_id, office_name, month_start, sum(total_requests) AS total_requests, sum(closed_requests) AS closed_requests,
+       sum(open_requests) AS open_requests, sum(sla_breach_count) AS sla_breach_count,
+       sum(closed_within_sla_count) AS closed_within_sla_count, sum(high_satisfaction_count) AS high_satisfaction_count,
+       sum(high_priority_count) AS high_priority_count, sum(total_cost_soles) AS total_cost_soles,
+       sum(closed_requests) / nullif(sum(total_requests), 0) AS closure_rate,
+       sum(sla_breach_count) / nullif(sum(total_requests), 0) AS sla_breach_rate,
+       sum(closed_within_sla_count) / nullif(sum(closed_requests), 0) AS closed_within_sla_rate
+FROM gold_cube WHERE is_lifetime = 0 GROUP BY office_id, office_name, month_start
+""")
+MONTHLY_SLA_KPIS_SQL = with_layers("""
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month_start, office_name, count(request_id) AS total_requests,
+       count(*) FILTER (WHERE status = 'cerrado') / nullif(count(request_id), 0) AS closure_rate,
+       count(*) FILTER (WHERE resolution_hours > 72) / nullif(count(request_id), 0) AS sla_breach_rate,
+       quantile_cont(resolution_hours, 0.9) AS p90_resolution_hours
+FROM gold_rows WHERE created_at IS NOT NULL GROUP BY 1, 2
+""")
+MONTHLY_KPI_CATALOG_SQL = with_layers("""
+SELECT month_start, total_requests, closed_requests, open_requests, sla_breach_count, closed_within_sla_count,
+       avg_resolution_hours, median_resolution_hours, p90_resolution_hours, avg_satisfaction, high_satisfaction_count,
+       total_cost_soles, avg_cost_soles, high_priority_count, closure_rate, sla_breach_rate, closed_within_sla_rate,
+       high_satisfaction_rate, high_priority_rate,
+       open_requests / nullif(total_requests, 0) AS backlog_rate, closed_requests * high_priority_rate AS high_impact_closed,
+       high_satisfaction_count / nullif(closed_requests, 0) AS high_satisfaction_per_closed,
+       total_cost_soles / nullif(total_requests, 0) AS cost_per_request,
+       total_cost_soles / nullif(closed_requests, 0) AS cost_per_closed, avg_resolution_hours / 24 AS avg_resolution_days
+FROM (SELECT *, closed_requests / nullif(total_requests, 0) AS closure_rate,
+        sla_breach_count / nullif(total_requests, 0) AS sla_breach_rate,
+        closed_within_sla_count / nullif(closed_requests, 0) AS closed_within_sla_rate,
+        high_satisfaction_count / nullif(total_requests, 0) AS high_satisfaction_rate,
+        high_priority_count / nullif(total_requests, 0) AS high_priority_rate
+      FROM (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month_start, count(request_id) AS total_requests,
+        count(*) FILTER (WHERE status = 'cerrado') AS closed_requests,
+        count(*) FILTER (WHERE status IN ('abierto', 'en_proceso')) AS open_requests,
+        count(*) FILTER (WHERE resolution_hours > 72) AS sla_breach_count,
+        count(*) FILTER (WHERE status = 'cerrado' AND resolution_hours <= 72) AS closed_within_sla_count,
+        avg(resolution_hours) AS avg_resolution_hours, quantile_cont(resolution_hours, 0.5) AS median_resolution_hours,
+        quantile_cont(resolution_hours, 0.9) AS p90_resolution_hours, avg(satisfaction_rating) AS avg_satisfaction,
+        count(*) FILTER (WHERE satisfaction_rating >= 4) AS high_satisfaction_count,
+        coalesce(sum(cost_soles), 0.0) AS total_cost_soles, avg(cost_soles) AS avg_cost_soles,
+        count(*) FILTER (WHERE priority IN ('alta', 'critica')) AS high_priority_count
+      FROM gold_rows WHERE created_at IS NOT NULL GROUP BY 1))
+""")
+CATEGORY_RESOLUTION_QUANTILES_SQL = with_layers("""
+SELECT category, count(resolution_hours) AS n_with_hours, quantile_cont(resolution_hours, 0.5) AS median_hours,
+       quantile_cont(resolution_hours, 0.9) AS p90_hours, max(resolution_hours) AS max_hours
+FROM gold_rows GROUP BY category
+""")
+LAYER_RECONCILIATION_SQL = with_layers("""
+SELECT b.n AS bronze_rows, s.n AS silver_rows, s.ids AS silver_distinct_ids, s.dated AS silver_dated_rows,
+       g.m AS gold_monthly_total, g.l AS gold_lifetime_total, s.n = s.ids AS ids_unique, g.l = s.n AS lifetime_matches,
+       g.m = s.dated AS monthly_matches
+FROM (SELECT count(*) AS n FROM service_requests) b,
+     (SELECT count(*) AS n, count(DISTINCT request_id) AS ids, count(created_at) AS dated FROM silver) s,
+     (SELECT CAST(coalesce(sum(total_requests) FILTER (WHERE is_lifetime = 0), 0) AS BIGINT) AS m,
+             CAST(coalesce(sum(total_requests) FILTER (WHERE is_lifetime = 1), 0) AS BIGINT) AS l FROM gold_cube) g
+""")

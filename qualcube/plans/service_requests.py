@@ -195,6 +195,16 @@ def clean_requests_pass_one(bronze: DataFrame, offices: DataFrame, opts: SilverO
     )
 
 
+# The fourteen rules in log order, with whether each discards the row (default options).
+RULE_NAMES: tuple[tuple[str, bool], ...] = (
+    ("request_id_not_null", True), ("request_id_pattern", True), ("status_allowed", True),
+    ("channel_allowed", True), ("satisfaction_rating_range", True), ("latitude_range", True),
+    ("longitude_range", True), ("closed_after_created", True), ("resolution_hours_coherent", False),
+    ("category_in_oficinas", True), ("email_format", True), ("phone_format", True),
+    ("required_fields", True), ("request_id_duplicates", False),
+)
+
+
 def request_rules(opts: SilverOptions = SilverOptions()) -> list[R.Rule]:
     """The fourteen named rules, in log order. Rules see pass-one values."""
     return [

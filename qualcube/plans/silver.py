@@ -18,6 +18,7 @@ from qualcube.plans.inputs import bronze_requests, raw_offices, silver_offices
 from qualcube.sources.layers import read_layer, write_layer
 from qualcube.sources.workspace import new_run_dir
 from qualcube.plans.stored import stored
+from qualcube.plans.sqltext import with_layers
 
 
 def build_silver(bronze: DataFrame, offices: DataFrame, opts: sr.SilverOptions = sr.SilverOptions()) -> DataFrame:
@@ -245,3 +246,31 @@ def office_quality_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
         "office_id", "office_name", F.col("office_name").isNotNull().alias("known_office"), "raw_rows",
         "valid_rows", "discarded_rows",
         F.try_divide(F.col("discarded_rows").cast("double"), F.col("raw_rows")).alias("discard_rate"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+SILVER_OFFICES_SQL = with_layers("SELECT * FROM silver_offices", gold=False)
+SILVER_REQUESTS_SQL = with_layers("SELECT * FROM silver", gold=False)
+CATEGORICAL_VALUE_DISTRIBUTION_SQL = with_layers(" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n, count(*) / (SELECT count(*) FROM silver) AS share "
+    f"FROM silver GROUP BY {c}"
+    for c in ("channel", "request_type", "category", "subcategory", "status", "priority", "department", "province", "district")
+), gold=False)
+RESOLUTION_OUTLIER_REQUESTS_SQL = with_layers("""
+SELECT request_id, resolution_hours, q1, q3, CASE WHEN resolution_hours < q1 - 1.5 * (q3 - q1) THEN 'low' ELSE 'high' END AS side
+FROM silver, (SELECT quantile_cont(resolution_hours, 0.25) AS q1, quantile_cont(resolution_hours, 0.75) AS q3 FROM silver)
+WHERE q3 <> q1 AND (resolution_hours < q1 - 1.5 * (q3 - q1) OR resolution_hours > q3 + 1.5 * (q3 - q1))
+""", gold=False)
+INCOHERENT_HOURS_REQUESTS_SQL = with_layers("""
+SELECT request_id, created_at, closed_at, resolution_hours, 24.0 * date_diff('day', created_at, closed_at) AS gap_hours
+FROM silver WHERE abs(resolution_hours - 24.0 * date_diff('day', created_at, closed_at)) > 24
+""", gold=False)
+SILVER_QUALITY_LOG_SQL = with_layers("SELECT section, name, value, discards FROM (" + " UNION ALL ".join(
+    [f"SELECT {i} AS _pos, 'summary' AS section, '{n}' AS name, {e} AS value, CAST(NULL AS BOOLEAN) AS discards FROM tagged_d"
+     for i, (n, e) in enumerate([("total_records", "count(*)"), ("valid_records", "count(*) FILTER (WHERE NOT _discard)"),
+                                 ("discarded_records", "count(*) FILTER (WHERE _discard)")])]
+    + [f"SELECT {3 + i} AS _pos, 'errors_by_rule', '{name}', "
+       + (f"count(*) FILTER (WHERE v_{name})" if name != "request_id_duplicates" else "count(*) - count(DISTINCT ROW(request_id))")
+       + f", {str(discards).lower()} FROM tagged_d"
+       for i, (name, discards) in enumerate(sr.RULE_NAMES)]) + ")", gold=False)
