@@ -147,13 +147,18 @@ def strip_then(df: DataFrame, cols, finish, keep=()) -> DataFrame:
     return stripped.select(*[finish(c).alias(c) for c in cols], *[F.col(k) for k in keep])
 
 
-def clean_requests_pass_one(bronze: DataFrame, offices: DataFrame, opts: SilverOptions = SilverOptions()) -> DataFrame:
+def clean_requests_pass_one(bronze: DataFrame, offices: DataFrame, opts: SilverOptions = SilverOptions(),
+                            keep_landed: bool = False) -> DataFrame:
     """First cleaning pass over Bronze rows; every row is kept.
 
     Adds the ``_category_known`` marker for the rules and ``_office_as_landed`` (the cleaned
-    office id before unknown ids are nulled). Lineage columns pass through.
+    office id before unknown ids are nulled). Lineage columns pass through; with
+    ``keep_landed`` the Bronze row itself rides along as the struct ``_landed``.
     """
-    text = strip_then(bronze, REQUEST_COLUMNS, _pass_one_text, LINEAGE)
+    if keep_landed:
+        bronze = bronze.withColumn("_landed", F.struct(*BRONZE_COLUMNS))
+    extra = ("_landed",) if keep_landed else ()
+    text = strip_then(bronze, REQUEST_COLUMNS, _pass_one_text, LINEAGE + extra)
     created_ts = parse_iso_timestamp("created_at")
     closed_ts = parse_iso_timestamp("closed_at")
     lat_lo, lat_hi, lon_lo, lon_hi = CLEANING_BOX
@@ -192,6 +197,7 @@ def clean_requests_pass_one(bronze: DataFrame, offices: DataFrame, opts: SilverO
         *[F.col(c) for c in LINEAGE],
         F.coalesce(F.col("_category_known"), F.lit(False)).alias("_category_known"),
         F.col("office_id").alias("_office_as_landed"),
+        *[F.col(c) for c in extra],
     )
 
 
@@ -226,9 +232,10 @@ def request_rules(opts: SilverOptions = SilverOptions()) -> list[R.Rule]:
     ]
 
 
-def tag_requests(bronze: DataFrame, offices: DataFrame, opts: SilverOptions = SilverOptions()) -> DataFrame:
+def tag_requests(bronze: DataFrame, offices: DataFrame, opts: SilverOptions = SilverOptions(),
+                 keep_landed: bool = False) -> DataFrame:
     """Pass-one rows with ``failed_rules`` and ``_discard``."""
-    return R.tag_violations(clean_requests_pass_one(bronze, offices, opts), request_rules(opts))
+    return R.tag_violations(clean_requests_pass_one(bronze, offices, opts, keep_landed), request_rules(opts))
 
 
 def clean_requests_pass_two(valid: DataFrame) -> DataFrame:

@@ -75,15 +75,10 @@ def silver_quality_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rejected_requests_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every Bronze row that fails a discarding rule, as landed, with the rules it failed
-    (``failed_rules``, row rules in log order)."""
-    bronze = bronze_requests(spark, base_dir)
-    tagged = sr.tag_requests(bronze, silver_offices(spark, base_dir))
-    rejected = tagged.where(F.col("_discard")).select(*sr.LINEAGE, "failed_rules")
-    # the landed values, not the cleaned ones, are kept aside: join back on the line position;
-    # a line loaded twice is kept aside twice
-    keyed = bronze.withColumn("_k", F.struct(*sr.LINEAGE))
-    rej = rejected.select(F.struct(*sr.LINEAGE).alias("_k"), "failed_rules").dropDuplicates(["_k"])
-    return keyed.join(rej, "_k", "inner").select(*sr.BRONZE_COLUMNS, "failed_rules")
+    (``failed_rules``, row rules in log order). The landed row travels with its cleaned values,
+    so setting it aside is a filter, with no join back to Bronze."""
+    tagged = sr.tag_requests(bronze_requests(spark, base_dir), silver_offices(spark, base_dir), keep_landed=True)
+    return tagged.where(F.col("_discard")).select("_landed.*", "failed_rules")
 
 
 def dedup_dropped_rows(spark: SparkSession, base_dir: str) -> DataFrame:
