@@ -5,7 +5,6 @@ stored dashboard views."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from qualcube.operators import serving as S
 from qualcube.operators.views import answer_views_kpis, answer_views_trends

@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from qualcube.functions.numeric import to_double, within
 from qualcube.functions.temporal import parse_iso_timestamp
-from qualcube.functions.text import NULL_WORDS, clean_text, null_words
 from qualcube.operators import rules as R
 from qualcube.operators.cleaning import backfill_duration_expr, email_or_null, phone_or_null, recode_expr
 from qualcube.operators.cube import KpiSpec, kpi_cube
 from qualcube.operators.dedup import keep_best, keep_first, row_completeness
 from qualcube.operators.lookups import checked_broadcast, enrich
-from qualcube.functions.text import EMAIL_PATTERN, strip_ws
+from qualcube.functions.text import EMAIL_PATTERN, null_words, strip_ws
 
 # The 21 data columns of a request, in landed order.
 REQUEST_COLUMNS: tuple[str, ...] = (

@@ -59,6 +59,3 @@ def has_committed(spark: SparkSession, path: str) -> bool:
     except AnalysisException:
         return False
 
-
-def lit_date(d: str):
-    return F.lit(d).cast("date")

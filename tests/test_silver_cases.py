@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from qualcube.operators import rules as R
 from qualcube.plans import service_requests as sr
