@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from qualcube.llm import packing, token_files
+from qualcube.llm.near_duplicates import near_duplicates
 from qualcube.sources.tables import load_table
 from qualcube.sources.workspace import new_run_dir
 
@@ -26,3 +27,8 @@ def token_file_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'token_files')}/corpus"
     token_files.write_token_files(load_table(spark, base_dir, "documents"), path, word_tokenizer())
     return token_files.token_positions(token_files.read_token_files(spark, path))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles overlap by at least 85%."""
+    return near_duplicates(load_table(spark, base_dir, "documents"), size=3, threshold=0.85)
