@@ -25,7 +25,7 @@ from qualcube.llm.graph import connected_components
 from qualcube.llm.tables import written
 from qualcube.llm.words import split_words, text_slices
 
-HASHES = 256
+HASHES = 512
 DEPTH = 5
 NEIGHBOURS = 512
 MISSED = 1e-5  # chance that a pair at the threshold shares no region
