@@ -107,7 +107,7 @@ def _pack_groups(pieces: DataFrame, capacity: int, groups: int, turn: int) -> Da
             sequence_id=(turn << 58) + (key[0] << 26) + bins, offset=offsets, settled=settled[bins])
 
     schema = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes)
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.lit(turn), *pieces.columns), F.lit(groups)))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.lit(turn), F.monotonically_increasing_id()), F.lit(groups)))
     return written(dealt.groupBy("_group").applyInPandas(pack_group, f"{schema}, {SEQUENCE}"), "packing")
 
 
