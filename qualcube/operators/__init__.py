@@ -1,3 +1,3 @@
 """Schema-agnostic ``DataFrame -> DataFrame`` operators. They take column names as arguments,
-trigger no Spark action (apart from the documented size check in ``lookups``), and compose with
+trigger no Spark action, and compose with
 ``DataFrame.transform``."""

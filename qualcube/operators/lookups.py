@@ -1,67 +1,12 @@
-"""Equi-joins against a dimension table.
-
-A dimension is broadcast only after its row count has been checked against ``max_rows``; a
-larger one goes through an ordinary shuffle join, so the plan never ships an unbounded table
-to every executor.
-"""
+"""Equi-joins against a dimension table. Spark picks the join by the sides' bytes: it broadcasts a small
+dimension and shuffles a large one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Upper bound on dimension rows that may be broadcast (a few MB for narrow rows).
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
-def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``dim`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    Runs one small count job on the dimension.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def enrich(
-    fact: DataFrame, dim: DataFrame, key: str, suffix: str = "_office",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def enrich(fact: DataFrame, dim: DataFrame, key: str, suffix: str = "_office") -> DataFrame:
     """Left join of ``fact`` to ``dim`` on ``key``; clashing dimension columns get ``suffix``."""
     renames = {c: c + suffix for c in dim.columns if c != key and c in fact.columns}
-    if renames:
-        dim = dim.withColumnsRenamed(renames)
-    return fact.join(checked_broadcast(dim, max_rows), on=key, how="left")
-
-
-def null_orphans(
-    fact: DataFrame, col: str, dim: DataFrame, key: str, max_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
-    """Null ``fact[col]`` where it matches no non-null ``dim[key]``."""
-    keys = dim.select(F.col(key).alias("_known_key")).where(F.col("_known_key").isNotNull()).distinct()
-    keys = keys.withColumn("_known", F.lit(True))
-    joined = fact.join(checked_broadcast(keys, max_rows), fact[col] == keys["_known_key"], "left")
-    return joined.withColumn(col, F.when(F.col("_known"), F.col(col))).drop("_known_key", "_known")
-
-
-def mark_membership(
-    fact: DataFrame, value: str, dim: DataFrame, dim_col: str, marker: str,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Add boolean ``marker``: does ``fact[value]`` occur among the distinct non-null
-    ``dim[dim_col]`` values? Never null."""
-    vals = dim.select(F.col(dim_col).alias("_member")).where(F.col("_member").isNotNull()).distinct()
-    joined = fact.join(checked_broadcast(vals, max_rows), fact[value] == vals["_member"], "left")
-    return joined.withColumn(marker, F.col("_member").isNotNull()).drop("_member")
-
-
-def orphan_keys(fact: DataFrame, col: str, dim: DataFrame, key: str,
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Distinct non-null ``fact[col]`` values absent from ``dim[key]``, with their row counts.
-
-    The fact side is pre-aggregated per value before the anti join, so a hot value costs one
-    row per map task, not one shuffle record per fact row.
-    """
-    counts = fact.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
-    keys = dim.select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
-    return counts.join(checked_broadcast(keys, max_rows), on=col, how="left_anti")
+    return fact.join(dim.withColumnsRenamed(renames) if renames else dim, on=key, how="left")

@@ -55,9 +55,11 @@ def ordered(name: str, start: str, end: str, where: Column | None = None) -> Rul
     return Rule(name, v if where is None else (where & v))
 
 
-def coherent(name: str, start: str, end: str, hours: str, tolerance: float, discard: bool = False) -> Rule:
-    """Stated hours differ from 24 x the day gap by more than ``tolerance``."""
-    gap = F.datediff(F.col(end), F.col(start)) * 24.0
+def coherent(name: str, start: str, end: str, hours: str, tolerance: float, discard: bool = False,
+             exact: str | None = None) -> Rule:
+    """Stated hours differ by more than ``tolerance`` from the column ``exact``, or without one from 24 x
+    the day gap."""
+    gap = F.col(exact) if exact else F.datediff(F.col(end), F.col(start)) * 24.0
     return Rule(name, F.abs(gap - F.col(hours)) > tolerance, discard)
 
 

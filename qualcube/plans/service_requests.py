@@ -22,7 +22,7 @@ from qualcube.operators import rules as R
 from qualcube.operators.cleaning import backfill_duration_expr, email_or_null, phone_or_null, recode_expr
 from qualcube.operators.cube import KpiSpec, kpi_cube
 from qualcube.operators.dedup import keep_best, keep_first, row_completeness
-from qualcube.operators.lookups import checked_broadcast, enrich
+from qualcube.operators.lookups import enrich
 from qualcube.functions.text import EMAIL_PATTERN, null_words, strip_ws
 
 # The 21 data columns of a request, in landed order.
@@ -91,11 +91,13 @@ class SilverOptions:
     coherence_discards: bool = False
     # Country code stripped from phone digits longer than the expected length.
     phone_strip_prefix: str | None = None
-    max_broadcast_rows: int = 1_000_000
+    # Compare stated hours with the exact times of opening and closing instead of whole days.
+    coherence_exact: bool = False
 
 
 DOCUMENTED_RULES = SilverOptions(
-    null_inverted_end=True, coherence_tolerance=1.0, coherence_discards=True, phone_strip_prefix="51"
+    null_inverted_end=True, coherence_tolerance=1.0, coherence_discards=True, coherence_exact=True,
+    phone_strip_prefix="51",
 )
 
 
@@ -165,6 +167,7 @@ def clean_requests_pass_one(bronze: DataFrame, offices: DataFrame, opts: SilverO
         "_created_ts": created_ts,
         "_closed_ts": closed_ts,
     }).withColumns({
+        "_open_hours": (F.unix_micros(F.col("_closed_ts").cast("timestamp")) - F.unix_micros(F.col("_created_ts").cast("timestamp"))) / 3.6e9,
         "resolution_hours": backfill_duration_expr(to_double("resolution_hours"), F.col("_created_ts"), F.col("_closed_ts")),
         "cost_soles": to_double("cost_soles"),
         "satisfaction_rating": within(to_double("satisfaction_rating"), *RATING_RANGE),
@@ -182,9 +185,9 @@ def clean_requests_pass_one(bronze: DataFrame, offices: DataFrame, opts: SilverO
     }).drop("_created_ts", "_closed_ts")
 
     known_ids = offices.select(F.col("office_id").alias("_oid")).where(F.col("_oid").isNotNull()).distinct()
-    known_ids = checked_broadcast(known_ids.withColumn("_office_known", F.lit(True)), opts.max_broadcast_rows)
+    known_ids = known_ids.withColumn("_office_known", F.lit(True))
     categories = offices.select(F.lower("categoria_principal").alias("_cat")).where(F.col("_cat").isNotNull()).distinct()
-    categories = checked_broadcast(categories.withColumn("_category_known", F.lit(True)), opts.max_broadcast_rows)
+    categories = categories.withColumn("_category_known", F.lit(True))
 
     # a null category is compared as the text 'nan', as the established rule does
     cat_key = F.coalesce(F.col("category"), F.lit("nan"))
@@ -195,7 +198,7 @@ def clean_requests_pass_one(bronze: DataFrame, offices: DataFrame, opts: SilverO
         *[F.when(F.col("_office_known"), F.col(c)).alias(c) if c == "office_id" else F.col(c) for c in REQUEST_COLUMNS],
         *[F.col(c) for c in LINEAGE],
         F.coalesce(F.col("_category_known"), F.lit(False)).alias("_category_known"),
-        F.col("office_id").alias("_office_as_landed"),
+        F.col("office_id").alias("_office_as_landed"), "_open_hours",
         *[F.col(c) for c in extra],
     )
 
@@ -222,7 +225,7 @@ def request_rules(opts: SilverOptions = SilverOptions()) -> list[R.Rule]:
         R.in_range("longitude_range", "longitude", *LONGITUDE_RANGE),
         R.ordered("closed_after_created", "created_at", "closed_at", where=F.col("status") == "cerrado"),
         R.coherent("resolution_hours_coherent", "created_at", "closed_at", "resolution_hours",
-                   opts.coherence_tolerance, opts.coherence_discards),
+                   opts.coherence_tolerance, opts.coherence_discards, "_open_hours" if opts.coherence_exact else None),
         R.references("category_in_oficinas", "_category_known"),
         R.email_shape("email_format", "contact_email", EMAIL_PATTERN),
         R.digit_count("phone_format", "contact_phone", REQUEST_PHONE_DIGITS),
@@ -269,11 +272,11 @@ def silver_requests(state: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Gold
 
-def gold_rows(silver: DataFrame, offices: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def gold_rows(silver: DataFrame, offices: DataFrame) -> DataFrame:
     """Silver requests left-joined to Silver offices, with the nine categorical columns
     normalized ('desconocido' for null, '', 'nan', 'none'), status typo fixed, negative hours
     and out-of-range ratings nulled and cost made absolute."""
-    joined = enrich(silver, offices, "office_id", "_office", max_rows)
+    joined = enrich(silver, offices, "office_id")
 
     def unknown(c: str) -> Column:
         v = F.lower(F.col(c))

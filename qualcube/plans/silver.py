@@ -3,7 +3,7 @@ the rejected and deduplicated-away rows, and Silver-level reviews."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualcube.functions.numeric import to_double, within
@@ -11,7 +11,6 @@ from qualcube.functions.temporal import parse_iso_timestamp
 from qualcube.functions.text import digits_only, matches_email, strip_ws
 from qualcube.operators import rules as R
 from qualcube.operators.dedup import dropped_by_keep_best
-from qualcube.operators.lookups import checked_broadcast
 from qualcube.operators.profiling import duplicate_count, iqr_outliers, null_profile, value_distribution
 from qualcube.plans import service_requests as sr
 from qualcube.plans.inputs import bronze_requests, raw_offices, silver_offices
@@ -220,10 +219,16 @@ def _row_rule_counts(tagged: DataFrame) -> list:
 
 def monthly_quality_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month of creation (null for rows without a usable creation date): raw rows,
-    discarded rows, discard rate and one violation count per row rule."""
+    discarded rows, discard rate and one violation count per rule. A repeated request id counts
+    once for every row after its first, in the month of that row."""
     tagged = sr.tag_requests(bronze_requests(spark, base_dir), silver_offices(spark, base_dir))
     agg = tagged.groupBy(F.trunc("created_at", "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("raw_rows"), F.count_if("_discard").alias("discarded_rows"), *_row_rule_counts(tagged))
+    # Rows per id and month are summed first, so a hot id is a few rows when its months are ordered.
+    rows = tagged.where(F.col("request_id").isNotNull()).groupBy("request_id", F.trunc("created_at", "month").alias("m")).agg(F.count("*").alias("n"))
+    first = F.row_number().over(Window.partitionBy("request_id").orderBy(F.col("m").asc_nulls_last())) == 1
+    repeats = rows.select("m", (F.col("n") - first.cast("int")).alias("n")).groupBy("m").agg(F.sum("n").alias("request_id_duplicates"))
+    agg = agg.join(repeats, F.col("month_start").eqNullSafe(F.col("m")), "left").drop("m").fillna(0, ["request_id_duplicates"])
     return agg.withColumn("discard_rate", F.try_divide(F.col("discarded_rows").cast("double"), F.col("raw_rows")))
 
 
@@ -235,10 +240,10 @@ def office_quality_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     agg = tagged.groupBy(F.col("_office_as_landed").alias("office_id")).agg(
         F.count(F.lit(1)).alias("raw_rows"), F.count_if(~F.col("_discard")).alias("valid_rows"),
         F.count_if("_discard").alias("discarded_rows"))
-    names = offices.select("office_id", "office_name").where(F.col("office_id").isNotNull())
-    out = agg.join(checked_broadcast(names), "office_id", "left")
+    names = offices.select("office_id", "office_name", F.lit(True).alias("_known")).where(F.col("office_id").isNotNull())
+    out = agg.join(names, "office_id", "left")
     return out.select(
-        "office_id", "office_name", F.col("office_name").isNotNull().alias("known_office"), "raw_rows",
+        "office_id", "office_name", F.col("_known").isNotNull().alias("known_office"), "raw_rows",
         "valid_rows", "discarded_rows",
         F.try_divide(F.col("discarded_rows").cast("double"), F.col("raw_rows")).alias("discard_rate"))
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -36,18 +37,25 @@ def write_metrics(df: DataFrame, path: str) -> str:
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """CSV with one header line; fields holding a comma, quote or line break are quoted with
-    embedded quotes doubled; nulls are empty fields."""
-    (df.write.mode("overwrite")
-       .option("header", True).option("escape", '"').option("quote", '"')
-       .option("nullValue", "").option("emptyValue", '""')
+    """CSV with one header line, in the first part file; fields holding a comma, quote or line break are
+    quoted with embedded quotes doubled; nulls are empty fields."""
+    text = ", ".join(f"`{c}` string" for c in df.columns)
+    header = df.sparkSession.createDataFrame([tuple(df.columns)], text).coalesce(1)
+    rows = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+    (header.union(rows).write.mode("overwrite")
+       .option("escape", '"').option("quote", '"').option("nullValue", "").option("emptyValue", '""')
        .csv(path))
     return path
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-            .schema(schema).csv(path))
+    """An exported CSV as a table again, without its header line."""
+    text = StructType([StructField(f.name, StringType()) for f in schema])
+    rows = spark.read.option("escape", '"').option("multiLine", True).schema(text).csv(path)
+    is_header = F.lit(True)
+    for f in schema:
+        is_header = is_header & F.col(f"`{f.name}`").eqNullSafe(F.lit(f.name))
+    return rows.where(~is_header).select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
 
 
 def has_committed(spark: SparkSession, path: str) -> bool:

@@ -19,14 +19,3 @@ def with_file_position(df: DataFrame, file_col: str = "_file", row_col: str = "_
     """Add the source file and the row index inside it, read from the scan's hidden metadata.
     Sorting by (file, row) gives file order, whatever the split of the scan."""
     return df.select("*", F.col("_metadata.file_path").alias(file_col), F.col("_metadata.row_index").alias(row_col))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than the default parallelism.
-
-    A small table stored in a few Parquet row groups scans in that many tasks, which leaves
-    most cores idle during CPU-heavy cleaning. A large table has far more splits than cores, and
-    is returned unchanged, without a shuffle.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df

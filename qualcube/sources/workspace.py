@@ -7,7 +7,6 @@ setting is required, since a machine-local folder is not visible to the executor
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -31,8 +30,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared folder for one run of one job."""
-    path = f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder under the shared folder for one run of one job; Spark creates it."""
+    return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"

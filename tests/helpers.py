@@ -24,14 +24,14 @@ BASE = dict(
     contact_email="a@b.pe", contact_phone="912345678",
 )
 
-# Made-up office directory: five sound offices and a placeholder with defects.
+# Made-up office directory; the last office has no usable category, phone or address.
 OFFICES = [
-    ("OF-001", "Transport Desk", "transporte", "+51-01-5550001", "desk1@example.org"),
-    ("OF-002", "Health Desk", "salud", "+51-01-5550002", "desk2@example.org"),
-    ("OF-003", "Safety Desk", "seguridad", "+51-01-5550003", "desk3@example.org"),
-    ("OF-004", "Tax Desk", "tributos", "+51-01-5550004", "desk4@example.org"),
-    ("OF-005", "Services Desk", "servicios", "+51-01-5550005", "desk5@example.org"),
-    ("OF-999", "Placeholder", "desconocida", "555000", "desk@example"),
+    ("OF-001", "Water and Drains", "agua", "044-210-3300", "water@town.example"),
+    ("OF-002", "Clinics", "salud", "(044) 2103301", "clinics@town.example"),
+    ("OF-003", "Street Lights", "alumbrado", "44 210 33 02", "lights@town.example"),
+    ("OF-004", "Buses", "transporte", "0442103303", "buses@town.example"),
+    ("OF-005", "Markets", "mercados", "0442103304", "markets@town.example"),
+    ("OF-040", "Archive", "desconocida", "ask inside", "archive(at)town.example"),
 ]
 
 FOUR_DIGIT_IDS = sr.SilverOptions(id_pattern=r"^REQ-[0-9]{4}$")

@@ -11,10 +11,10 @@ from tests.helpers import OFFICES, offices
 def test_office_golden_case(spark):
     off = {r["office_id"]: r for r in offices(spark).collect()}
     assert len(off) == 6
-    assert off["OF-001"]["telefono_contacto"] == "51015550001"
-    assert off["OF-999"]["telefono_contacto"] is None
-    assert off["OF-999"]["email_contacto"] is None
-    assert off["OF-999"]["categoria_principal"] == "otra"
+    assert off["OF-001"]["telefono_contacto"] == "0442103300"
+    assert off["OF-040"]["telefono_contacto"] is None
+    assert off["OF-040"]["email_contacto"] is None
+    assert off["OF-040"]["categoria_principal"] == "otra"
     prof = {r["column_name"]: r for r in null_profile(offices(spark)).collect()}
     assert prof["telefono_contacto"]["nulls"] == 1
     assert prof["email_contacto"]["null_pct"] == pytest.approx(1 / 6)
@@ -26,7 +26,7 @@ def test_first_office_row_per_id_wins(spark):
                       ("NULL", "No id B", "salud", "", "")]
     off = offices(spark, rows).collect()
     names = {r["office_id"]: r["office_name"] for r in off}
-    assert names["OF-001"] == "Transport Desk"
+    assert names["OF-001"] == "Water and Drains"
     assert names[None] == "No id A"
     assert len(off) == 7
 

@@ -112,7 +112,7 @@ def test_gold_normalization(built):
     assert s["cost_negative"]["cost_soles"] == -12.5
     assert gold["cost_negative"]["cost_soles"] == 12.5
     assert gold["priority_upper_none"]["priority"] == "desconocido"
-    assert gold["status_typo"]["office_name"] == "Transport Desk"
+    assert gold["status_typo"]["office_name"] == "Water and Drains"
 
 
 def test_rules_that_cleaning_preempts_fire_on_raw_values(spark):
@@ -149,11 +149,12 @@ def test_deduplication_order(spark):
 def test_documented_options(spark):
     rows = [
         {"request_id": "REQ-0001", "closed_at": "2024-03-09T08:00:00", "status": "abierto"},
-        {"request_id": "REQ-0002", "contact_phone": "+51 912-345-678", "resolution_hours": "48"},
+        # open for 54 hours, over three days
+        {"request_id": "REQ-0002", "contact_phone": "+51 912-345-678", "resolution_hours": "54"},
         {"request_id": "REQ-0003", "resolution_hours": "50"},
     ]
     opts = sr.SilverOptions(id_pattern=r"^REQ-[0-9]{4}$", null_inverted_end=True, coherence_tolerance=1.0,
-                            coherence_discards=True, phone_strip_prefix="51")
+                            coherence_discards=True, coherence_exact=True, phone_strip_prefix="51")
     silver = {r["request_id"]: r for r in sr.silver_requests(sr.silver_state(
         sr.tag_requests(bronze(spark, rows), offices(spark), opts))).collect()}
     assert silver["REQ-0001"]["closed_at"] is None
