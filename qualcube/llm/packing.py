@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qualcube.llm.tables import written
-from qualcube.llm.tokens import WordTokenizer
+from qualcube.llm.tokens import shared_tokenizer
 from qualcube.llm.words import text_slices
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = shared_tokenizer(tokenizer_path)
         for batch in text_slices(batches):
             ids, starts = tokenizer.encode(batch.column("text"), end_id)
             ids = ids.astype("<u4")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,12 @@ ONE_UNIT = re.compile(f"[{LETTERS}]+|[!#$%&*,.:;?|]+")
 KEPT_WORDS = 1_000_000
 
 
+@cache
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per file and Python worker: later tasks find the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 class WordTokenizer:
     """Encodes texts word by word. ``path`` names a word-level BPE file whose last piece of each
     word carries an end-of-word suffix."""
