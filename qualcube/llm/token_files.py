@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualcube.llm.tables import written
-from qualcube.llm.tokens import WordTokenizer
+from qualcube.llm.tokens import shared_tokenizer
 from qualcube.llm.words import ranges, text_slices
 
 LONGEST_CODE = 20
 STRIDE = 256
+BYTES_AT_ONCE = 2 << 20  # of ids or codes, which take some ten times that in memory while they are worked on
 BLOCKS = "doc_id bigint, n_tokens bigint, checkpoints array<int>, data binary"
 
 
@@ -110,7 +111,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     spark = docs.sparkSession
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = shared_tokenizer(tokenizer_path)
         for batch in text_slices(batches):
             ids, starts = tokenizer.encode(batch.column("text"), end_id)
             ids = ids.astype("<u4" if len(tokenizer.last) > 1 << 16 else "<u2")
@@ -121,7 +122,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in text_slices(batches, "ids", BYTES_AT_ONCE):
             ids = _joined_ids(batch)
             more = np.bincount(ids, minlength=len(total))
             more[:len(total)] += total
@@ -139,7 +140,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     spark.createDataFrame([(i, int(n)) for i, n in enumerate(lengths) if n], "id int, bits int").coalesce(1).write.parquet(f"{path}/codes")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "ids", BYTES_AT_ONCE):
             n = batch.column("n_tokens").to_numpy()
             starts = np.concatenate([[0], np.cumsum(n)])
             data, at, within = encode_blocks(_joined_ids(batch), starts, lengths, codes)
@@ -177,7 +178,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         order = order[by_id[order] > 0]
         table = np.repeat((order << 5) + by_id[order], 1 << (longest - by_id[order]))
         table = np.append(table, np.zeros((1 << longest) - len(table), table.dtype))
-        for batch in batches:
+        for batch in text_slices(batches, "data", BYTES_AT_ONCE):
             data, n = batch.column("data").to_pylist(), batch.column("n_tokens").to_numpy()
             at = np.cumsum([0, *map(len, data)])[:-1] * 8
             marks = -(-n // STRIDE)
