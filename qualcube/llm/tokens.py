@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import re
 from functools import cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # Marks that end a word: the tokenizer always parts them from the letters before them.
 END_MARKS = f"([{LETTERS}])([!#$%&*,.:;?|]+)([ \\t\\n\\r]|$)"
 ONE_UNIT = re.compile(f"[{LETTERS}]+|[!#$%&*,.:;?|]+")
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 400_000
 
 
 @cache
@@ -40,9 +41,6 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.last[[i for piece, i in vocabulary.items() if piece.endswith(suffix)]] = True
-        self.clear()
-
-    def clear(self) -> None:
         self.known: dict[str, int] = {"": 0}
         self.ids, self.lengths, self.size = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int32), 0
 
@@ -58,13 +56,14 @@ class WordTokenizer:
         self.known.update(zip(words, range(n, n + len(words))))
 
     def _learn(self, words: list[str]) -> None:
-        units = [w for w in words if ONE_UNIT.fullmatch(w)]
+        single = [ONE_UNIT.fullmatch(w) is not None for w in words]
+        units = list(compress(words, single))
         for k in range(0, len(units), 5_000):
             part = units[k:k + 5_000]
             encoded, = self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)
             ids = np.asarray(encoded.ids, dtype=np.uint32)
             self._keep(part, ids, np.diff(np.flatnonzero(self.last[ids]), prepend=-1))
-        others = [w for w in words if not ONE_UNIT.fullmatch(w)]
+        others = [w for w, one in zip(words, single) if not one]
         if others:
             found = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
             self._keep(others, np.asarray([i for ids in found for i in ids], dtype=np.uint32), [len(ids) for ids in found])
@@ -73,15 +72,22 @@ class WordTokenizer:
         """All ids, one text after another, and where each text's ids start (one entry more than
         there are texts). ``end_id`` follows each text; a null text counts as an empty one."""
         vocabulary, codes, starts = split_words(pc.replace_substring_regex(texts, END_MARKS, r"\1 \2 \3"))
-        if len(self.known) > KEPT_WORDS:
-            self.clear()
         words = vocabulary.to_pylist()
-        self._learn([w for w in words if w and w not in self.known])
-        word = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[codes]
+        places = list(map(self.known.get, words))
+        new = [i for i, place in enumerate(places) if place is None]
+        before, size = len(self.known), self.size
+        self._learn([words[i] for i in new])
+        for i in new:
+            places[i] = self.known[words[i]]
+        word = np.array(places, np.int64)[codes]
         at = np.cumsum(self.lengths[:len(self.known)], dtype=np.int64) - self.lengths[:len(self.known)]
         length = self.lengths[word]
         text_starts = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])[starts]
         ids = self.ids[ranges(at[word], length)]
+        if before > KEPT_WORDS:  # what comes this late is rare: forget it again
+            for i in new:
+                del self.known[words[i]]
+            self.size = size
         if end_id is None:
             return ids, text_starts
         return np.insert(ids, text_starts[1:], end_id), text_starts + np.arange(len(text_starts))
