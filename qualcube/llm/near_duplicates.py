@@ -5,8 +5,8 @@ orders; in each, nodes that agree on the first ``DEPTH`` values form a region, s
 that follow. A node's candidates are its region's nodes or, where a region is large, the ones nearest
 in that order, which share the longest prefixes: so the depth adapts to the region. Signatures drop
 hopeless pairs; every link is confirmed on the full shingle sets. To spare a large group its
-quadratic number of links, one likely link per node is confirmed first, and then only pairs of nodes
-that are not connected yet.
+quadratic number of links, one likely link per node is confirmed first, twice, and then only pairs of
+nodes that are not connected yet.
 """
 
 from __future__ import annotations
@@ -189,13 +189,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
     shared = regions.groupBy("region").agg(F.count("*").alias("n")).where("n > 1").select("region")
     members = written(regions.join(shared, "region").join(first.select("node", "signature"), "node"), "regions")
 
-    likely = _neighbours(members.withColumn("label", F.col("node")), threshold, every=False)
-    best = likely.groupBy("b").agg(F.max_by("a", F.struct("share", "a")).alias("a")).select("a", "b")
-    links = _confirmed(written(best, "pairs"), docs, nodes, size, threshold)
-    found = written(connected_components(links), "components")
-    labelled = members.join(found, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    rest = written(_neighbours(labelled, threshold, every=True).select("a", "b"), "pairs")
-    links = links.unionByName(_confirmed(rest, docs, nodes, size, threshold))
+    links, labelled = None, members.withColumn("label", F.col("node"))
+    for every in (False, False, True):
+        pairs = _neighbours(labelled, threshold, every)
+        if not every:
+            pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("share", "a")).alias("a"))
+        more = _confirmed(written(pairs.select("a", "b"), "pairs"), docs, nodes, size, threshold)
+        links = more if links is None else links.unionByName(more)
+        if not every:
+            found = written(connected_components(links), "components")
+            labelled = members.join(found, "node", "left").withColumn("label", F.coalesce("component", "node"))
 
     found = written(connected_components(links), "components").join(nodes, "node")
     smallest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
