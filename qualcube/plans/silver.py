@@ -225,7 +225,7 @@ def monthly_quality_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     agg = tagged.groupBy(F.trunc("created_at", "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("raw_rows"), F.count_if("_discard").alias("discarded_rows"), *_row_rule_counts(tagged))
     # Rows per id and month are summed first, so a hot id is a few rows when its months are ordered.
-    rows = tagged.where(F.col("request_id").isNotNull()).groupBy("request_id", F.trunc("created_at", "month").alias("m")).agg(F.count("*").alias("n"))
+    rows = tagged.groupBy("request_id", F.trunc("created_at", "month").alias("m")).agg(F.count("*").alias("n"))
     first = F.row_number().over(Window.partitionBy("request_id").orderBy(F.col("m").asc_nulls_last())) == 1
     repeats = rows.select("m", (F.col("n") - first.cast("int")).alias("n")).groupBy("m").agg(F.sum("n").alias("request_id_duplicates"))
     agg = agg.join(repeats, F.col("month_start").eqNullSafe(F.col("m")), "left").drop("m").fillna(0, ["request_id_duplicates"])
