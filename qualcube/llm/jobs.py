@@ -33,7 +33,7 @@ def token_file_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all documents as coded token files, read them back and locate every document there."""
     path = f"{new_run_dir(spark, 'token_files')}/corpus"
     token_files.write_token_files(load_table(spark, base_dir, "documents"), path, word_tokenizer())
-    return token_files.token_positions(token_files.read_token_files(spark, path))
+    return token_files.token_positions(spark, path)
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -121,6 +121,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             ], names=["doc_id", "n_tokens", "ids"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared_tokenizer.cache_clear()  # its words aren't needed any more
         total = np.zeros(0, np.int64)
         for batch in text_slices(batches, "ids", BYTES_AT_ONCE):
             ids = _joined_ids(batch)
@@ -165,9 +166,9 @@ def _joined_ids(batch: pa.RecordBatch) -> np.ndarray:
     return np.frombuffer(data, "<u2" if len(data) == 2 * n else "<u4")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
     """The documents of ``path`` as ``doc_id``, ``part``, ``n_tokens`` and ``ids`` (little-endian unsigned
-    32-bit integers)."""
+    32-bit integers), or with ``checksums`` the decoded ids' ``ids_crc32`` instead."""
     lengths = spark.read.parquet(f"{path}/codes").toPandas()
     by_id = np.zeros(int(lengths["id"].max()) + 1 if len(lengths) else 1, np.int64)
     by_id[lengths["id"]] = lengths["bits"]
@@ -186,25 +187,19 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             counts = np.minimum(STRIDE, np.repeat(n, marks) - ranges(np.zeros_like(marks), marks) * STRIDE)
             ids = decode_blocks(b"".join(data), bit_starts, counts, table, longest).astype("<u4")
             ends = np.cumsum(n)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), batch.column("part"), batch.column("n_tokens"),
-                pa.array([ids[a:b].tobytes() for a, b in zip(ends - n, ends)], pa.binary()),
-            ], names=["doc_id", "part", "n_tokens", "ids"])
+            each = (ids[a:b] for a, b in zip(ends - n, ends))
+            last = pa.array(map(zlib.crc32, each), pa.int64()) if checksums else pa.array((x.tobytes() for x in each), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("part"), batch.column("n_tokens"), last],
+                                             names=["doc_id", "part", "n_tokens", "ids_crc32" if checksums else "ids"])
 
     files = spark.read.schema(f"{BLOCKS}, part int").parquet(f"{path}/documents")
-    return files.mapInArrow(decode, "doc_id bigint, part int, n_tokens bigint, ids binary")
-
-
-def token_positions(files: DataFrame) -> DataFrame:
-    """``files`` as read back, as ``doc_id``, ``start`` (ids of all documents before), ``n_tokens`` and
-    ``ids_crc32``. Only the totals of the parts are added up in one place."""
+    return files.mapInArrow(decode, "doc_id bigint, part int, n_tokens bigint, " + ("ids_crc32 bigint" if checksums else "ids binary"))
 
-    def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            crc = pa.array([zlib.crc32(x) for x in batch.column("ids").to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "part", "n_tokens")), crc], names=["doc_id", "part", "n_tokens", "ids_crc32"])
 
-    sums = written(files.mapInArrow(checksum, "doc_id bigint, part int, n_tokens bigint, ids_crc32 bigint"), "token_sums")
+def token_positions(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``path`` back, as ``doc_id``, ``start`` (ids of all documents before), ``n_tokens`` and ``ids_crc32``. Only
+    the totals of the parts are added up in one place."""
+    sums = written(read_token_files(spark, path, checksums=True), "token_sums")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = sums.groupBy("part").agg(F.sum("n_tokens").alias("total")).select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("first"))
     within = Window.partitionBy("part").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)

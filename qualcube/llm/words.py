@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once; a single longer text is handled alone.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 5 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
