@@ -22,7 +22,7 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # Marks that end a word: the tokenizer always parts them from the letters before them.
 END_MARKS = f"([{LETTERS}])([!#$%&*,.:;?|]+)([ \\t\\n\\r]|$)"
 ONE_UNIT = re.compile(f"[{LETTERS}]+|[!#$%&*,.:;?|]+")
-KEPT_WORDS = 400_000
+KEPT_WORDS = 700_000
 
 
 @cache
