@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qualcube.functions.numeric import safe_ratio
+from qualcube.operators.quantiles import with_quantiles
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,7 @@ class KpiSpec:
 
 
 CALENDAR = ("year", "month", "month_start")
+HOURS_QUANTILES = (0.5, 0.9)
 
 COUNT_MEASURES = (
     "total_requests", "closed_requests", "open_requests", "sla_breach_count", "closed_within_sla_count",
@@ -75,10 +77,9 @@ def add_flags(df: DataFrame, spec: KpiSpec = KpiSpec()) -> DataFrame:
 
 
 def measure_exprs(spec: KpiSpec = KpiSpec()) -> list[Column]:
-    """The thirteen aggregates, in cube column order. Quantiles are exact and interpolated."""
+    """The aggregates of a group, in cube column order, without its quantiles."""
     f = flag_exprs(spec)
     hours = F.col(spec.hours)
-    q = F.percentile(hours, F.array(F.lit(0.5), F.lit(0.9)))
     return [
         F.count(spec.id_col).alias("total_requests"),
         F.count_if(f["is_closed"]).alias("closed_requests"),
@@ -86,7 +87,6 @@ def measure_exprs(spec: KpiSpec = KpiSpec()) -> list[Column]:
         F.count_if(f["sla_breach"]).alias("sla_breach_count"),
         F.count_if(f["closed_within_sla"]).alias("closed_within_sla_count"),
         F.avg(hours).alias("avg_resolution_hours"),
-        q.alias("_q"),
         F.avg(spec.rating).alias("avg_satisfaction"),
         F.count_if(f["high_satisfaction"]).alias("high_satisfaction_count"),
         F.coalesce(F.sum(spec.cost), F.lit(0.0)).alias("total_cost_soles"),
@@ -114,7 +114,8 @@ def _finish(agg: DataFrame) -> DataFrame:
 
 def kpi_aggregate(rows: DataFrame, keys: Sequence[str], spec: KpiSpec = KpiSpec()) -> DataFrame:
     """The eighteen KPIs per group of ``keys`` (null keys form their own groups)."""
-    out = _finish(rows.groupBy(*keys).agg(*measure_exprs(spec)))
+    groups = rows.groupBy(*keys).agg(*measure_exprs(spec))
+    out = _finish(with_quantiles(groups, rows, keys, spec.hours, HOURS_QUANTILES, "_q"))
     return out.select(*keys, *MEASURES, *RATES)
 
 
@@ -124,7 +125,9 @@ def kpi_cube(rows: DataFrame, dims: Sequence[str], spec: KpiSpec = KpiSpec()) ->
     null; ``is_lifetime`` 1), in one aggregation."""
     cal = add_calendar(rows, spec.date_col)
     keys = [*CALENDAR, *dims]
-    agg = cal.groupingSets([keys, list(dims)], *keys).agg(*measure_exprs(spec), F.grouping_id().alias("_gid"))
+    # A cell of all dimensions is small, so its distinct hours fit the buffer of one aggregation.
+    q = F.percentile(spec.hours, F.array(*map(F.lit, HOURS_QUANTILES)))
+    agg = cal.groupingSets([keys, list(dims)], *keys).agg(*measure_exprs(spec), q.alias("_q"), F.grouping_id().alias("_gid"))
     lifetime = F.col("_gid") != 0
     # the monthly grouping set also forms a group of undated rows, which belongs to no month
     agg = agg.where(lifetime | F.col("year").isNotNull())

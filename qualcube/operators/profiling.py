@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qualcube.functions.text import NULL_WORDS, is_missing
+from qualcube.operators.quantiles import exact_quantiles
 
 
 def _long(row: DataFrame, items: Sequence[tuple[str, Sequence[tuple[str, Column]]]]) -> DataFrame:
@@ -59,17 +60,18 @@ def iqr_outliers(
     """Per column: non-null count, Q1, Q3 and the count of values strictly outside
     [Q1 - k*IQR, Q3 + k*IQR]; 0 when there are no values or IQR is 0.
 
-    Exact quartiles are linearly interpolated (``percentile``, whose buffer holds one entry per
-    distinct value). ``approx=True`` uses ``percentile_approx`` with rank error 1/accuracy,
+    Exact quartiles are linearly interpolated and hold no column in one buffer. ``approx=True`` uses ``percentile_approx`` with rank error 1/accuracy,
     whose buffer is bounded whatever the input size. The quartiles are a scalar subquery, so
     the counting pass reads them without a join.
     """
-    def quartiles(c: str) -> Column:
-        if approx:
-            return F.percentile_approx(c, [0.25, 0.75], accuracy)
-        return F.percentile(c, F.array(F.lit(0.25), F.lit(0.75)))
-
-    stats = df.agg(F.struct(*[quartiles(c).alias(f"q{i}") for i, c in enumerate(cols)]).alias("s")).scalar()
+    if approx:
+        quartiles = [F.percentile_approx(c, [0.25, 0.75], accuracy) for c in cols]
+        found = df
+    else:
+        pairs = F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).cast("double").alias("value")) for i, c in enumerate(cols)])
+        found = exact_quantiles(df.select(F.inline(pairs)), ["column"], "value", [0.25, 0.75])
+        quartiles = [F.max(F.when(F.col("column") == i, F.col("quantiles"))) for i in range(len(cols))]
+    stats = found.agg(F.struct(*[q.alias(f"q{i}") for i, q in enumerate(quartiles)]).alias("s")).scalar()
     flags, aggs, items = [], [], []
     for i, c in enumerate(cols):
         q1 = stats.getField(f"q{i}")[0].cast("double")

@@ -10,6 +10,7 @@ from qualcube.functions.numeric import safe_ratio
 from qualcube.operators.cube import (
     CALENDAR, MEASURES, RATES, derived_kpi_exprs, iso_week_parts, kpi_aggregate, rollup,
 )
+from qualcube.operators.quantiles import with_quantiles
 from qualcube.operators.serving import select_grain
 from qualcube.plans import service_requests as sr
 from qualcube.plans.inputs import bronze_requests, silver_offices
@@ -112,12 +113,13 @@ def sla_kpis(rows: DataFrame) -> DataFrame:
     closed = F.count_if(F.col("status") == "cerrado")
     breach = F.count_if(F.col("resolution_hours") > sr.KPIS.sla_hours)
     total = F.count("request_id")
-    return dated.groupBy("month_start", "office_name").agg(
+    groups = dated.groupBy("month_start", "office_name").agg(
         total.alias("total_requests"),
         safe_ratio(closed, total).alias("closure_rate"),
         safe_ratio(breach, total).alias("sla_breach_rate"),
-        F.percentile("resolution_hours", F.lit(0.9)).cast("double").alias("p90_resolution_hours"),
     )
+    found = with_quantiles(groups, dated, ["month_start", "office_name"], "resolution_hours", [0.9])
+    return found.select(*groups.columns, F.col("quantiles")[0].alias("p90_resolution_hours"))
 
 
 def monthly_kpi_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,11 +134,11 @@ def monthly_kpi_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_resolution_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per category: count of rows with hours, exact median and p90, and maximum."""
     rows = rows_for(spark, base_dir)
-    q = F.percentile("resolution_hours", F.array(F.lit(0.5), F.lit(0.9)))
     agg = rows.groupBy("category").agg(
-        F.count("resolution_hours").alias("n_with_hours"), q.alias("_q"), F.max("resolution_hours").alias("max_hours"))
-    return agg.select("category", "n_with_hours", F.col("_q")[0].cast("double").alias("median_hours"),
-                      F.col("_q")[1].cast("double").alias("p90_hours"), "max_hours")
+        F.count("resolution_hours").alias("n_with_hours"), F.max("resolution_hours").alias("max_hours"))
+    found = with_quantiles(agg, rows, ["category"], "resolution_hours", [0.5, 0.9])
+    return found.select("category", "n_with_hours", F.col("quantiles")[0].alias("median_hours"),
+                        F.col("quantiles")[1].alias("p90_hours"), "max_hours")
 
 
 def approx_monthly_resolution_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from qualcube.functions.numeric import to_double, within
 from qualcube.functions.temporal import parse_iso_timestamp
 from qualcube.operators import rules as R
-from qualcube.operators.cleaning import backfill_duration_expr, email_or_null, phone_or_null, recode_expr
+from qualcube.operators.cleaning import backfill_duration_expr, bucket_unlisted, email_or_null, phone_or_null, recode_expr
 from qualcube.operators.cube import KpiSpec, kpi_cube
 from qualcube.operators.dedup import keep_best, keep_first, row_completeness
 from qualcube.operators.lookups import enrich
@@ -93,6 +93,8 @@ class SilverOptions:
     phone_strip_prefix: str | None = None
     # Compare stated hours with the exact times of opening and closing instead of whole days.
     coherence_exact: bool = False
+    # Label for a missing or unlisted status, which then breaks no rule.
+    other_status: str | None = None
 
 
 DOCUMENTED_RULES = SilverOptions(
@@ -183,6 +185,8 @@ def clean_requests_pass_one(bronze: DataFrame, offices: DataFrame, opts: SilverO
             if opts.null_inverted_end else F.to_date("_closed_ts")
         ),
     }).drop("_created_ts", "_closed_ts")
+    if opts.other_status:
+        typed = bucket_unlisted(typed, "status", ALLOWED_STATUS, opts.other_status).fillna(opts.other_status, ["status"])
 
     known_ids = offices.select(F.col("office_id").alias("_oid")).where(F.col("_oid").isNotNull()).distinct()
     known_ids = known_ids.withColumn("_office_known", F.lit(True))
@@ -218,7 +222,7 @@ def request_rules(opts: SilverOptions = SilverOptions()) -> list[R.Rule]:
     return [
         R.not_null("request_id_not_null", "request_id"),
         R.matches("request_id_pattern", "request_id", opts.id_pattern),
-        R.one_of("status_allowed", "status", ALLOWED_STATUS),
+        R.one_of("status_allowed", "status", (*ALLOWED_STATUS, *filter(None, [opts.other_status]))),
         R.one_of("channel_allowed", "channel", ALLOWED_CHANNEL),
         R.in_range("satisfaction_rating_range", "satisfaction_rating", *RATING_RANGE),
         R.in_range("latitude_range", "latitude", *LATITUDE_RANGE),
@@ -258,10 +262,14 @@ def keep_order() -> list[Column]:
     return [F.col("created_at"), row_completeness(REQUEST_COLUMNS), *[F.col(c) for c in FILE_ORDER]]
 
 
+def valid_requests(tagged: DataFrame, *others: str) -> DataFrame:
+    """Valid rows after pass two, with lineage and the columns ``others``."""
+    return clean_requests_pass_two(tagged.where(~F.col("_discard")).select(*REQUEST_COLUMNS, *LINEAGE, *others))
+
+
 def silver_state(tagged: DataFrame) -> DataFrame:
     """Valid rows after pass two, one per request id: the 21 Silver columns plus lineage."""
-    valid = tagged.where(~F.col("_discard")).select(*REQUEST_COLUMNS, *LINEAGE)
-    return keep_best(clean_requests_pass_two(valid), "request_id", keep_order())
+    return keep_best(valid_requests(tagged), "request_id", keep_order())
 
 
 def silver_requests(state: DataFrame) -> DataFrame:

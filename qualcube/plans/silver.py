@@ -12,6 +12,7 @@ from qualcube.functions.text import digits_only, matches_email, strip_ws
 from qualcube.operators import rules as R
 from qualcube.operators.dedup import dropped_by_keep_best
 from qualcube.operators.profiling import duplicate_count, iqr_outliers, null_profile, value_distribution
+from qualcube.operators.quantiles import exact_quantiles
 from qualcube.plans import service_requests as sr
 from qualcube.plans.inputs import bronze_requests, raw_offices, silver_offices
 from qualcube.sources.layers import read_layer, write_layer
@@ -85,8 +86,7 @@ def dedup_dropped_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     winner's position (file, line, load time). Repeats of the winning line itself are not
     listed."""
     tagged = sr.tag_requests(bronze_requests(spark, base_dir), silver_offices(spark, base_dir))
-    valid = sr.clean_requests_pass_two(tagged.where(~F.col("_discard")).select(*sr.REQUEST_COLUMNS, *sr.LINEAGE))
-    lost = dropped_by_keep_best(valid, "request_id", sr.keep_order(), F.struct(*sr.FILE_ORDER))
+    lost = dropped_by_keep_best(sr.valid_requests(tagged), "request_id", sr.keep_order(), F.struct(*sr.FILE_ORDER))
     return lost.select(
         *sr.REQUEST_COLUMNS, *sr.LINEAGE,
         F.col("winner_position.source_file").alias("winner_source_file"),
@@ -182,8 +182,8 @@ def categorical_value_distribution(spark: SparkSession, base_dir: str) -> DataFr
 
 def resolution_outliers(silver: DataFrame, k: float = 1.5) -> DataFrame:
     """Silver requests whose hours are IQR outliers (exact quartiles), with the quartiles."""
-    q = silver.agg(F.percentile("resolution_hours", F.array(F.lit(0.25), F.lit(0.75))).alias("q")).scalar()
-    q1, q3 = q[0].cast("double"), q[1].cast("double")
+    q = exact_quantiles(silver, [], "resolution_hours", [0.25, 0.75]).scalar()
+    q1, q3 = q[0], q[1]
     iqr = q3 - q1
     h = F.col("resolution_hours")
     side = F.when(h < q1 - k * iqr, F.lit("low")).when(h > q3 + k * iqr, F.lit("high"))
