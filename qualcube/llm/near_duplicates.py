@@ -2,11 +2,11 @@
 
 Texts with the same set of word shingles are one node. Every node's signature is read in several
 orders; in each, nodes that agree on the first ``DEPTH`` values form a region, sorted by the values
-that follow. A node's candidates are its region's nodes or, where a region is large, the ones nearest
-in that order, which share the longest prefixes: so the depth adapts to the region. Signatures drop
-hopeless pairs; every link is confirmed on the full shingle sets. To spare a large group its
-quadratic number of links, one likely link per node is confirmed first, twice, and then only pairs of
-nodes that are not connected yet.
+that follow. Neighbours in that order share the longest prefixes, so the depth adapts to the region:
+among them each node finds its likeliest partner. These links are confirmed first, twice, which connects
+large groups without their quadratic number of links. Then all pairs within a region that are not
+connected yet are compared, in blocks where a region is large. Signatures drop hopeless pairs; every
+link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from qualcube.llm.words import split_words, text_slices
 
 HASHES = 512
 DEPTH = 5
-NEIGHBOURS = 512
+NEIGHBOURS = 512  # how far a node looks for its likeliest partner
+BLOCK_NODES = 1024  # larger regions are compared block by block
 MISSED = 1e-5  # chance that a pair at the threshold shares no region
 
 SIGNED = "doc_id bigint, n_shingles bigint, node bigint, signature binary, regions array<struct<region: bigint, deeper: bigint>>"
@@ -63,13 +64,13 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def minhash(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """``HASHES`` values of 16 bits for each non-empty set."""
+    """``HASHES`` values of 8 bits for each non-empty set."""
     multipliers = np.random.default_rng(1).integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     values = (sets >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((len(starts) - 1, HASHES), np.uint16)
+    out = np.empty((len(starts) - 1, HASHES), np.uint8)
     for k, m in enumerate(multipliers):
         least = np.minimum.reduceat(values * m, starts[:-1])
-        out[:, k] = (least ^ least >> np.uint32(16)).astype(np.uint16)
+        out[:, k] = (least ^ least >> np.uint32(8) ^ least >> np.uint32(16)).astype(np.uint8)
     return out
 
 
@@ -78,31 +79,38 @@ def orders_for(threshold: float) -> int:
     return math.ceil(math.log(MISSED) / math.log1p(-threshold ** DEPTH))
 
 
-def signed_documents(docs: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Each document's number of shingles, the hash of its shingle set, its signature and regions."""
+def region_orders(threshold: float) -> np.ndarray:
+    """One row per order: the positions of the values that make a region, then those that sort it."""
     rng = np.random.default_rng(2)
-    orders = [rng.permutation(HASHES)[:DEPTH + 4] for _ in range(orders_for(threshold))]
+    return np.stack([rng.permutation(HASHES)[:DEPTH + 8] for _ in range(orders_for(threshold))])
+
+
+def signed_documents(docs: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Each document's number of shingles, the hash of its shingle set, its signature and regions.
+
+    The last ten bits of a region number its order."""
+    orders = region_orders(threshold)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets, starts = shingle_sets(batch.column("text"), size)
             n = np.diff(starts)
             some = np.flatnonzero(n)
-            signature = minhash(sets, np.append(starts[:-1][some], len(sets))) if len(some) else np.empty((0, HASHES), np.uint16)
-            wide = signature.astype(np.uint64)
+            signature = minhash(sets, np.append(starts[:-1][some], len(sets))) if len(some) else np.empty((0, HASHES), np.uint8)
             region = np.empty((len(some), len(orders)), np.uint64)
             deeper = np.zeros_like(region)
             for t, order in enumerate(orders):
-                region[:, t] = t + 1
                 for k in order[:DEPTH]:
-                    region[:, t] = mix(region[:, t] * np.uint64(0x9E3779B97F4A7C15) + wide[:, k])
+                    deeper[:, t] = deeper[:, t] << np.uint64(8) | signature[:, k]
+                region[:, t] = mix(deeper[:, t]) << np.uint64(10) | np.uint64(t)
+                deeper[:, t] = 0
                 for k in order[DEPTH:]:
-                    deeper[:, t] = deeper[:, t] << np.uint64(16) | wide[:, k]
+                    deeper[:, t] = deeper[:, t] << np.uint64(8) | signature[:, k]
             node = np.zeros(len(n), np.uint64)
             node[some] = mix(np.add.reduceat(mix(sets), starts[:-1][some]) + n[some].astype(np.uint64)) if len(some) else 0
             filled = n > 0
             regions = pa.StructArray.from_arrays([pa.array(x.ravel().view(np.int64)) for x in (region, deeper)], names=["region", "deeper"])
-            bytes_of = iter(signature.astype(np.uint8))  # eight bits are enough to compare
+            bytes_of = iter(signature)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(node.view(np.int64), mask=~filled),
                 pa.array([next(bytes_of).tobytes() if x else None for x in filled], pa.binary()),
@@ -112,11 +120,20 @@ def signed_documents(docs: DataFrame, size: int, threshold: float) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, SIGNED)
 
 
-def _neighbours(members: DataFrame, threshold: float, every: bool) -> DataFrame:
-    """Pairs of nodes ``a`` < ``b`` within reach in some region, whose signatures leave a chance of a
-    link: all those with different ``label``, or (not ``every``) each node's best one before it."""
-    spread = math.sqrt(threshold * (1 - threshold) / HASHES)
-    least = (threshold - 4 * spread) * (1 - 1 / 256) + 1 / 256  # a quarter of a thousandth of links at the threshold lie below
+def least_share(threshold: float) -> float:
+    """The share of equal signature values below which a pair is taken for no link: only a quarter of a
+    thousandth of the pairs at the threshold lie below."""
+    return (threshold - 4 * math.sqrt(threshold * (1 - threshold) / HASHES)) * (1 - 1 / 256) + 1 / 256
+
+
+def signature_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, HASHES)
+
+
+def _likeliest(members: DataFrame, threshold: float) -> DataFrame:
+    """For nodes ``b`` with another ``label`` near before them in a region's order, the most similar such
+    node ``a`` over all regions, if signatures leave a chance of a link."""
+    least = least_share(threshold)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         region = np.empty(0, np.int64)
@@ -124,27 +141,67 @@ def _neighbours(members: DataFrame, threshold: float, every: bool) -> DataFrame:
         for batch in batches:
             old = len(region)
             region, node, label = (np.concatenate([x, batch.column(c).to_numpy()]) for x, c in ((region, "region"), (node, "node"), (label, "label")))
-            signature = np.concatenate([signature, np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES)])
+            signature = np.concatenate([signature, signature_rows(batch.column("signature"))])
             begins = np.flatnonzero(np.concatenate([[True], region[1:] != region[:-1]]))
             first = np.maximum(np.repeat(begins, np.diff(begins, append=len(region))), np.arange(len(region)) - NEIGHBOURS)
-            a, b, same = [], [], []
+            found = []
             for i in (np.flatnonzero(first[old:] < np.arange(old, len(region))) + old).tolist():
                 near = np.arange(first[i], i)
                 near = near[label[near] != label[i]]
-                share = np.count_nonzero(signature[near] == signature[i], axis=1) / HASHES
-                if not every and len(near):
-                    near, share = near[[np.argmax(share)]], share.max(keepdims=True)
-                near, share = near[share >= least], share[share >= least]
-                a.append(node[near]), b.append(np.full(len(near), node[i])), same.append(share)
-            if a:
-                x, y = np.concatenate(a), np.concatenate(b)
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(np.concatenate(same))], names=["a", "b", "share"])
+                if len(near):
+                    share = np.count_nonzero(signature[near] == signature[i], axis=1) / HASHES
+                    if share.max() >= least:
+                        found.append((node[near[np.argmax(share)]], node[i], share.max()))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], names=["a", "b", "share"])
             last = max(begins[-1], len(region) - NEIGHBOURS) if len(region) else 0
             region, node, label, signature = region[last:], node[last:], label[last:], signature[last:]
 
     # By range, so that a region held by many nodes is dealt over several tasks.
     dealt = members.repartitionByRange("region", "deeper", "node").sortWithinPartitions("region", "deeper", "node")
-    return dealt.mapInArrow(compare, "a bigint, b bigint, share double").groupBy("a", "b").agg(F.first("share").alias("share"))
+    return dealt.mapInArrow(compare, "a bigint, b bigint, share double").groupBy("b").agg(F.max_by("a", F.struct("share", "a")).alias("a"))
+
+
+def _unconnected(members: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of nodes that share a region but no ``label``, where signatures leave a chance of a link.
+
+    The nodes of a region are dealt into blocks, and each pair of blocks is compared by itself."""
+    least, orders = least_share(threshold), region_orders(threshold)[:, :DEPTH]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            rows = [np.stack([batch.column(c).to_numpy() for c in ("region", "low", "high", "own", "node", "label")], axis=1), signature_rows(batch.column("signature"))]
+            rows = rows if waiting is None else [np.concatenate(x) for x in zip(waiting, rows)]
+            begins = np.flatnonzero(np.concatenate([[True], (rows[0][1:, :3] != rows[0][:-1, :3]).any(axis=1)]))
+            for start, stop in zip(begins[:-1], begins[1:]):
+                yield from pairs(rows[0][start:stop], rows[1][start:stop])
+            waiting = [x[begins[-1]:] for x in rows]
+        if waiting is not None:
+            yield from pairs(*waiting)
+
+    def pairs(keys: np.ndarray, signature: np.ndarray) -> Iterator[pa.RecordBatch]:
+        region, low, high = keys[0, :3]
+        own, node, label = keys[:, 3:].T
+        split = len(keys) if low == high else int(np.searchsorted(own, high))
+        for i in range(split):
+            near = np.arange(i + 1 if low == high else split, len(keys))
+            near = near[label[near] != label[i]]
+            if len(near):
+                same = signature[near] == signature[i]
+                likely = np.count_nonzero(same, axis=1) >= least * HASHES
+                near, same = near[likely], same[likely]
+                # A pair that shares several regions counts in the first of them.
+                near = near[same[:, orders].all(axis=2).argmax(axis=1) == region & 1023]
+                if len(near):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[near], node[i])), pa.array(np.maximum(node[near], node[i]))], names=["a", "b"])
+
+    mixed = members.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("blocks"), F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
+    dealt = members.join(mixed.select("region", "blocks"), "region").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    dealt = dealt.select("region", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "label", "signature")
+    dealt = dealt.repartition("region", "low", "high").sortWithinPartitions("region", "low", "high", "own")
+    return dealt.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, threshold: float) -> DataFrame:
@@ -191,9 +248,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
 
     links, labelled = None, members.withColumn("label", F.col("node"))
     for every in (False, False, True):
-        pairs = _neighbours(labelled, threshold, every)
-        if not every:
-            pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("share", "a")).alias("a"))
+        pairs = (_unconnected if every else _likeliest)(labelled, threshold)
         more = _confirmed(written(pairs.select("a", "b"), "pairs"), docs, nodes, size, threshold)
         links = more if links is None else links.unionByName(more)
         if not every:
