@@ -8,6 +8,7 @@ from qualcube.operators import serving as S
 from qualcube.operators.views import answer_views_kpis, answer_views_trends
 from qualcube.plans import dashboard, gold, incremental, medallion, service_requests as sr, silver
 from qualcube.plans.inputs import bronze_requests, silver_offices
+from qualcube.plans.replay import replay_rejected
 from qualcube.sources.tables import load_table
 from qualcube.streaming import upsert
 
@@ -43,17 +44,18 @@ def test_gold_refresh_equals_rebuild(spark, small):
 
 def test_stream_equals_batch_and_restart_changes_nothing(spark, small, tmp_path):
     run = str(tmp_path)
-    source, days = upsert.land_by_arrival_day(bronze_requests(spark, small).select(*sr.BRONZE_COLUMNS), f"{run}/bronze")
-    schema = spark.read.parquet(source).schema
+    source = upsert.land_in_order(bronze_requests(spark, small).select(*sr.BRONZE_COLUMNS), f"{run}/bronze", steps=2, files=3)
     off = silver_offices(spark, small)
-    last = upsert.stream_bronze_to_silver(spark, source, schema, off, f"{run}/state", f"{run}/ckpt", 2)
-    assert last is not None and last >= 1
-    state = spark.read.parquet(f"{run}/state/silver/epoch={last}")
-    assert same_rows(sr.silver_requests(state), silver.silver_for(spark, small))
-    # restarting from the checkpoint finds nothing new: no epoch is added or repeated
-    again = upsert.stream_bronze_to_silver(spark, source, schema, off, f"{run}/state", f"{run}/ckpt", 2)
-    assert again == last
-    log = {r["name"]: r["value"] for r in incremental.log_rows(spark.read.parquet(f"{run}/state/log/epoch={last}")).collect()}
+    last = upsert.stream_bronze_to_silver(spark, source, off, f"{run}/state", f"{run}/ckpt", 3)
+    assert last == 1
+    latest = [incremental.batches(spark, f"{run}/state", "cleaned", k).agg(F.max("ingested_at")).first()[0] for k in (0, 1)]
+    first_of_second = spark.read.parquet(f"{run}/state/cleaned/batch=1").agg(F.min("ingested_at")).first()[0]
+    assert latest[0] < first_of_second <= latest[1]
+    full = silver.silver_for(spark, small)
+    assert same_rows(sr.silver_requests(incremental.state_after(spark, f"{run}/state", last)), full)
+    # restarting from the checkpoint finds nothing new: no micro-batch is added or repeated
+    assert upsert.stream_bronze_to_silver(spark, source, off, f"{run}/state", f"{run}/ckpt", 3) == last
+    log = {r["name"]: r["value"] for r in incremental.log_rows(incremental.log_after(spark, f"{run}/state", last)).collect()}
     batch = {r["name"]: r["value"] for r in silver.silver_quality_log(spark, small).collect()}
     assert log == batch
 
@@ -63,13 +65,26 @@ def test_replayed_micro_batch_rewrites_the_same_outputs(spark, small, tmp_path):
     off = silver_offices(spark, small)
     b = bronze_requests(spark, small).select(*sr.BRONZE_COLUMNS)
     first, second = b.where(F.col("line_no") % 2 == 0), b.where(F.col("line_no") % 2 == 1)
-    up = upsert.SilverUpserter(off, root)
-    up(first, 0)
-    up(second, 1)
-    snapshot = spark.read.parquet(f"{root}/counts/epoch=1").collect()
-    up(second, 1)  # the same epoch again, as after a stop before the checkpoint commit
-    assert sorted(snapshot) == sorted(spark.read.parquet(f"{root}/counts/epoch=1").collect())
-    assert same_rows(sr.silver_requests(spark.read.parquet(f"{root}/silver/epoch=1")), silver.silver_for(spark, small))
+    incremental.apply_batch(first, 0, root, off)
+    incremental.apply_batch(second, 1, root, off)
+    incremental.apply_batch(second, 1, root, off)  # again, as after a stop before the checkpoint commit
+    full = silver.silver_for(spark, small)
+    assert same_rows(sr.silver_requests(incremental.state_after(spark, root, 1)), full)
+    counts = full.where("created_at is not null").groupBy(F.trunc("created_at", "month").alias("month_start"), "status").count()
+    assert same_rows(incremental.counts_after(spark, root, 1), counts)
+
+
+def test_replay_of_rejected_rows_equals_a_rebuild(spark, small, tmp_path):
+    offices, bronze = silver_offices(spark, small), bronze_requests(spark, small)
+    tagged = sr.tag_requests(bronze, offices.where("office_id <= 'OF-0100'"), keep_landed=True)
+    rejected = tagged.where("_discard").select("_landed.*", "failed_rules")
+    old, full = sr.silver_state(tagged), silver.silver_for(spark, small)
+    new, still, changes = replay_rejected(old, rejected, offices, f"{tmp_path}/first")
+    assert same_rows(sr.silver_requests(new), full)
+    assert same_rows(still, silver.rejected_requests_quarantine(spark, small))
+    assert changes.where("change = 'inserted'").count() == full.count() - old.count() > 0
+    assert changes.count() == full.exceptAll(sr.silver_requests(old)).count()
+    assert replay_rejected(new, still, offices, f"{tmp_path}/second")[2].count() == 0
 
 
 def test_batch_views_match_one_view_at_a_time(spark, small):
