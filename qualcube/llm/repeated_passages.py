@@ -1,8 +1,9 @@
 """Removal of passages that repeat across documents, by sliding spans of sentences.
 
-From every sentence on, the shortest run of several sentences with enough words is hashed. The
-hashes are joined over the whole corpus; sentences covered by a run that occurred before, in the
-order of ``doc_id`` and place, are removed.
+The shortest runs of several sentences with enough words are hashed, from every sentence on and up to
+every sentence, and so is each long sentence alone. The hashes are joined over the whole corpus;
+sentences covered by a run that occurred before, in the order of ``doc_id`` and place, are removed. A
+sentence that repeats only in part stays whole.
 """
 
 from __future__ import annotations
@@ -23,34 +24,41 @@ SENTENCE = re.compile(r"[^.!?\n]+[.!?\s]*|[.!?\s]+")
 CUTS = "array<struct<first:int,last:int>>"
 
 
-def sentence_runs(text: str, least_sentences: int, least_words: int) -> Iterator[tuple[int, int, int]]:
+def sentence_runs(text: str, least_sentences: int, least_words: int, least_alone: int) -> Iterator[tuple[int, int, int]]:
     """First and last sentence and hash of each run. Case and white space don't count."""
     words = [s.lower().split() for s in SENTENCE.findall(text)]
     hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(w)) for w in words], np.uint64).tobytes()
+    run = lambda first, last: (first, last, xxhash.xxh3_64_intdigest(hashes[8 * first:8 * last + 8]) - (1 << 63))
+    yield from (run(k, k) for k, own in enumerate(words) if len(own) >= least_alone)
     last, total = -1, 0
+    short = lambda: total < least_words or last + 1 - first < least_sentences
     for first, own in enumerate(words):
-        while last + 1 < len(words) and (total < least_words or last + 1 - first < least_sentences):
+        while last + 1 < len(words) and short():
             last += 1
             total += len(words[last])
-        if total < least_words or last + 1 - first < least_sentences:
+            if first and short():  # a passage may end here, and what is left of it is too short for a run
+                yield run(first - 1, last)
+        if short():
             return
-        yield first, last, xxhash.xxh3_64_intdigest(hashes[8 * first:8 * last + 8]) - (1 << 63)
+        yield run(first, last)
         total -= len(own)
 
 
-def without_repeats(docs: DataFrame, least_sentences: int = 2, least_words: int = 20) -> DataFrame:
+def without_repeats(docs: DataFrame, least_sentences: int = 2, least_words: int = 8, least_alone: int = 20) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``n_removed``, how many sentences that were. A
     column of that name is replaced.
 
-    The first occurrence stays. Null texts stay null; a text that only repeats others becomes empty. Rows
-    without ``doc_id`` stay as they are, and rows with the same ``doc_id`` are cut alike."""
+    A passage is a run of at least ``least_sentences`` whole sentences with ``least_words`` words together, or one
+    sentence of at least ``least_alone`` words. The first occurrence stays. Null texts stay null; a text that only
+    repeats others becomes empty. Rows without ``doc_id`` stay as they are, and rows with the same ``doc_id`` are
+    cut alike."""
     docs = docs.drop("n_removed")
     names = docs.columns
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows = [(doc, *run) for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
-                    for run in sentence_runs(text, least_sentences, least_words)]
+                    for run in sentence_runs(text, least_sentences, least_words, least_alone)]
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64()))],
                                              names=["doc_id", "first", "last", "run"])
