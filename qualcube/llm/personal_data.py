@@ -1,11 +1,12 @@
 """Personal data and secrets in texts, found and redacted by Spark expressions alone.
 
 Four kinds have strict formats: e-mail addresses, IP addresses, payment cards and phone numbers. Beyond
-them, generous generators propose overlapping candidates: runs that look like numbers, and like
-keys. Boosted trees judge a candidate by its format and the words before it. All candidates of the
-corpus that look alike are one row of training data, weighted by their number, so training is small
-whatever the input's size. Those that follow a credential's name, or have a strict format, teach the
-trees what to look for; only looks whose calibrated probability reaches a threshold are selected.
+them, generous generators propose candidates: runs that look like numbers, keys and bank accounts.
+Evidence settles many of them: what is named before a candidate, how issuers begin their keys, and the
+checksum of bank accounts. Boosted trees learn from the settled ones how personal data looks, and judge
+the others by their looks alone. All candidates of the corpus that look alike are one row of training
+data, weighted by their number, so training is small whatever the input's size. Candidates kept out of
+training set the threshold.
 """
 
 from __future__ import annotations
@@ -29,11 +30,24 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TO_255 = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 KINDS = ("email", "ip", "card", "phone")  # in the order that breaks ties
 
-KEY_LIKE = r"[A-Za-z0-9_/+=-]{12,}+"
-NUMBER_LIKE = r"[0-9](?:[\x20().-]{0,3}+[0-9]){6,}+"
-CREDENTIAL = r"(?i)(?:token|secret|password|passwd|pwd|api[_ -]?key|auth[a-z]*)[\"']?\s*[:=]\s*[\"']?$"
-CONTACT = r"(?i)(?:tel|phone|call|mobile|fax|mail|card|visa|iban|ssn)[a-z]*[\s.:#]*$"
-LOOKS = ("shape", "digits", "length", "named", "quoted")
+KEY_LIKE = r"[A-Za-z0-9_/+-]{12,}+={0,2}+"
+NUMBER_LIKE = r"(?<![A-Za-z0-9])(?=[0-9](?:[\x20().-]{0,3}+[0-9]){6})[0-9]++(?![A-Za-z])(?:[\x20().-]{1,3}+[0-9]++(?![A-Za-z]))*+"
+# Countries by the length of their bank account numbers (IBAN).
+ACCOUNTS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST", 26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "LC|MT|SC", 33: "RU",
+}
+ACCOUNT = r"(?<![A-Za-z0-9])(?:" + "|".join(rf"(?:{c})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in ACCOUNTS.items()) + ")(?![A-Za-z0-9])"
+
+# Evidence: what stands before a candidate, and forms that tell by themselves.
+CREDENTIAL = r"(?i)(?:token|secret|password|passwd|pwd|(?:api|access|secret|private)[_ -]?key|auth(?:[a-z]*tion)?)[\"']?\s*[:=]\s*(?:bearer\s+)?[\"']?$"
+CONTACT = (r"(?i)(?<!\p{L})(?:(?:tele|cell|mobile\s)?(?:phone|fon|fax)|t[eé]l(?:[eé]phone|[eé]fono)?|mobile?|m[oó]vil|handy|cell|call|whatsapp|ssn|social security|passport)"
+           r"(?:[\s-]?(?:number|nummer|n[uú]mero|no|nr))?[\s.:#(]*$")
+NEUTRAL = r"(?i)(?:[$€£#]|(?<!\p{L})(?:isbn|issn|doi|version|order|invoice|page|commit|revision|hash|checksum|md5|sha-?[0-9]*|uuid|usd|eur))[\s.:=\"'`]*$"
+ISSUED_KEY = r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[oprsu]_[A-Za-z0-9]{30}|github_pat_|glpat-|xox[abeprs]-|sk-[A-Za-z0-9_-]{20}|[rs]k_live_|AIza[A-Za-z0-9_-]{35}$)"
+DATE = r"^(?:(?:19|20)[0-9]{2}([.-]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12][0-9]|3[01])|(?:0?[1-9]|[12][0-9]|3[01])([.-])(?:0?[1-9]|1[0-2])\2(?:19|20)[0-9]{2})(?![0-9])"
+LOOKS = ("shape", "digits", "length", "grouped", "quoted")
 LEAST_PRECISION = 0.98
 
 
@@ -65,6 +79,15 @@ def passes_luhn(digits: Column) -> Column:
     return F.aggregate(each, F.lit(0), lambda total, d: total + d) % 10 == 0
 
 
+def passes_mod_97(account: Column) -> Column:
+    """The check of bank account numbers: with its first four characters last and letters as 10 to 35,
+    the number leaves 1 when divided by 97."""
+    plain = F.regexp_replace(account, " ", "")
+    turned = F.array_remove(F.split(F.concat(F.substring(plain, 5, 40), F.substring(plain, 1, 4)), ""), "")
+    add = lambda rest, c: F.when(F.ascii(c) > ord("9"), (rest * 100 + F.ascii(c) - 55) % 97).otherwise((rest * 10 + F.ascii(c) - ord("0")) % 97)
+    return F.aggregate(turned, F.lit(0), add) == 1
+
+
 def _of_kind(spans: Column, kind: int) -> Column:
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end")))
 
@@ -89,25 +112,35 @@ def strict_spans(text: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """What might be a secret or a number of personal data, with how it looks: small numbers for its
-    shape, digits, length, what is named before it, and whether it is quoted."""
+    """What might be a secret or a number of personal data: ``start``, ``end``, how it looks (small numbers for
+    its shape, digits, length, whether it is grouped and quoted), ``sure`` (1: evidence says it is personal, 0: it
+    is not, null: unclear) and ``held_out`` (1 for a quarter of all, by content)."""
 
     def look(s: Column) -> Column:
         found, n = s["found"], F.length(s["found"])
         digits = F.length(digits_of(found))
         letters = F.length(F.regexp_replace(found, "[^A-Za-z]", ""))
         before = F.substring(text, F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24)))
+        quoted = before.rlike("[\"'`]$")
+        # A plain word after "token:" is prose, unless it is quoted.
+        named = before.rlike(CREDENTIAL) & ((digits > 0) | quoted | found.rlike("[a-z][A-Z]|[_/+=]"))
+        sure = F.when(found.rlike(ISSUED_KEY) | named, 1).when(found.rlike(f"^{ACCOUNT}$") & passes_mod_97(found), 1) \
+            .when((digits == 0) | before.rlike(NEUTRAL) | (letters == 0) & found.rlike(DATE), 0).when((letters == 0) & before.rlike(CONTACT), 1)
         return F.struct(
             s["start"].alias("start"), s["end"].alias("end"),
             F.when(letters == 0, 0).when(digits == 0, 1).when(found.rlike("^[0-9a-fA-F]+$"), 2).otherwise(3).alias("shape"),
             F.when(digits < 4, 0).when(digits < 7, 1).when(digits < 10, 2).when(digits < 14, 3).when(digits < 20, 4).otherwise(5).alias("digits"),
             F.when(n < 16, 0).when(n < 24, 1).when(n < 48, 2).otherwise(3).alias("length"),
-            F.when(before.rlike(CREDENTIAL), 2).when(before.rlike(CONTACT), 1).otherwise(0).alias("named"),
-            F.when(before.rlike("[\"'`]$"), 1).otherwise(0).alias("quoted"))
+            F.when(found.rlike("[^A-Za-z0-9]"), 1).otherwise(0).alias("grouped"), F.when(quoted, 1).otherwise(0).alias("quoted"),
+            sure.alias("sure"), F.when(F.crc32(found.cast("binary")) % 4 == 0, 1).otherwise(0).alias("held_out"))
 
-    both = F.concat(matches(text, KEY_LIKE), matches(text, NUMBER_LIKE))
-    none = F.array().cast("array<struct<start:int,end:int,shape:int,digits:int,length:int,named:int,quoted:int>>")
-    return F.when(text.rlike("[0-9]"), F.transform(F.filter(both, lambda s: s["found"].rlike("[0-9]")), look)).otherwise(none)
+    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
+    after_name = lambda s: F.substring(text, F.greatest(s["start"] - 3, F.lit(1)), F.least(s["start"], F.lit(4))).rlike("[:=]|(?i)rer\\s$")
+    keys = F.filter(matches(text, KEY_LIKE), lambda s: s["found"].rlike("[A-Za-z]") & (s["found"].rlike("[0-9]") | after_name(s)))
+    numbers = F.when(text.rlike("[0-9]"), matches(text, NUMBER_LIKE)).otherwise(none)
+    accounts = F.when(text.rlike("[A-Z]{2}[0-9]{2}"), matches(text, ACCOUNT)).otherwise(none)
+    return F.when(text.rlike("[0-9:=]"), F.transform(F.concat(keys, numbers, accounts), look)) \
+        .otherwise(F.array().cast("array<struct<start:int,end:int,shape:int,digits:int,length:int,grouped:int,quoted:int,sure:int,held_out:int>>"))
 
 
 def _within(span: Column, others: Column) -> Column:
@@ -115,37 +148,43 @@ def _within(span: Column, others: Column) -> Column:
 
 
 def selected_looks(docs: DataFrame) -> list[tuple[int, ...]]:
-    """The looks (values of ``LOOKS``) whose candidates are selected.
+    """The looks (values of ``LOOKS``) whose unclear candidates are selected.
 
-    There are at most 4 * 6 * 4 * 3 * 2 looks; boosted trees are trained on their counts, and the
-    threshold is the lowest one that keeps the precision among counted candidates."""
+    There are at most 4 * 6 * 4 * 2 * 2 looks. Boosted trees are trained on the counts of settled candidates
+    clear of strict spans. The threshold is the lowest one that keeps the precision among those held out; looks
+    that no settled candidate has are never selected."""
     found = docs.select(candidates(F.col("text")).alias("c"), strict_spans(F.col("text")).alias("s")).where(F.size("c") > 0)
-    taught = F.transform("c", lambda c: c.withField("label", ((c["named"] == 2) & (c["shape"] > 1) | _within(c, F.col("s"))).cast("double")))
-    rows = found.select(F.inline(taught)).groupBy(*LOOKS, "label").agg(F.count("*").cast("double").alias("n"))
+    settled = F.filter("c", lambda c: c["sure"].isNotNull() & ~_within(c, F.col("s")))
+    rows = found.select(F.inline(settled)).groupBy(*LOOKS, "held_out", F.col("sure").cast("double").alias("label")).agg(F.count("*").cast("double").alias("n"))
     rows = written(rows.coalesce(1), "personal_looks")
-    if rows.select("label").distinct().count() < 2:
+    taught = rows.where("held_out = 0")
+    if taught.select("label").distinct().count() < 2:
         return []
-    data = VectorAssembler(inputCols=list(LOOKS), outputCol="features").transform(rows)
-    model = GBTClassifier(weightCol="n", maxIter=8, maxDepth=4, minInstancesPerNode=1, seed=1).fit(data)
-    scored = model.transform(data).withColumn("p", F.round(vector_to_array("probability")[1], 6))
-    upward = Window.orderBy(F.desc("p"))
-    precision = F.sum(F.col("n") * F.col("label")).over(upward) / F.sum("n").over(upward)
-    kept = scored.withColumn("precision", precision).where((F.col("precision") >= LEAST_PRECISION) & (F.col("p") >= 0.5))
-    return sorted({tuple(r) for r in kept.select(*LOOKS).collect()})
+    assembler = VectorAssembler(inputCols=list(LOOKS), outputCol="features")
+    model = GBTClassifier(weightCol="n", maxIter=8, maxDepth=4, minInstancesPerNode=1, seed=1).fit(assembler.transform(taught))
+    scored = model.transform(assembler.transform(rows)).withColumn("p", F.round(vector_to_array("probability")[1], 6))
+    scored = scored.select(*LOOKS, "held_out", "label", "n", "p").collect()
+    tested = [r for r in scored if r.held_out]
+
+    def precision(least: float) -> float:
+        above = [r for r in tested if r.p >= least]
+        return sum(r.n * r.label for r in above) / sum(r.n for r in above)
+
+    least = min((r.p for r in tested if r.p >= 0.5 and precision(r.p) >= LEAST_PRECISION), default=2.0)
+    return sorted({tuple(r[name] for name in LOOKS) for r in scored if r.p >= least})
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
     """``docs`` (with ``text``; null counts as empty) and ``strict`` and ``secrets``: arrays of ``start``, ``kind``,
-    ``end`` in order. Secrets are the selected candidates clear of strict spans and of each other. Columns
-    with these names are replaced."""
+    ``end`` in order. Secrets are the candidates that evidence or their looks select, clear of strict spans and
+    of each other. Columns with these names are replaced."""
     looks = selected_looks(docs)
     rows = docs.drop("strict", "secrets").withColumn("strict", strict_spans(F.coalesce("text", F.lit(""))))
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    if not looks:
-        return rows.withColumn("secrets", none)
     code = lambda c: reduce(lambda total, name: total * 8 + c[name], LOOKS, F.lit(0))
     chosen = [reduce(lambda total, value: total * 8 + value, look, 0) for look in looks]
-    clear = F.filter(candidates(F.coalesce("text", F.lit(""))), lambda c: code(c).isin(chosen) & ~_within(c, F.col("strict")))
+    personal = lambda c: F.coalesce(c["sure"] == 1, code(c).isin(chosen) if chosen else F.lit(False))
+    clear = F.filter(candidates(F.coalesce("text", F.lit(""))), lambda c: personal(c) & ~_within(c, F.col("strict")))
     ordered = F.sort_array(_of_kind(clear, len(KINDS)))
     apart = F.aggregate(ordered, none, lambda done, c: F.when((F.size(done) > 0) & (F.element_at(F.concat(F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("kind"), F.lit(0).alias("end"))), done), -1)["end"] > c["start"]), done).otherwise(F.concat(done, F.array(c))))
     return rows.withColumn("secrets", apart)
