@@ -13,6 +13,7 @@ from qualcube.llm.mixing import mixed
 from qualcube.llm.near_duplicates import near_duplicates
 from qualcube.llm.packing import packed_documents
 from qualcube.llm.personal_data import redacted
+from qualcube.llm.tables import written
 from qualcube.llm.toxicity import with_toxicity
 from qualcube.sources.tables import load_table
 
@@ -25,10 +26,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: texts whose sets of five-word shingles overlap by
-    at least 80%. Rows without ``doc_id`` stay."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    at least 80%. Rows without ``doc_id`` stay. Different texts under one ``doc_id`` count as documents of their own;
+    of equal rows one stays."""
+    content = F.xxhash64("text")
+    several = docs.groupBy("doc_id").agg(F.min(content).alias("_first"), F.max(content).alias("_last")).where("_first < _last")
+    several = written(several.select("doc_id", "_first"), "repeated_ids")
+    # Further texts of an id get numbers above all usual ids, so that they give way to other documents.
+    further = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    numbered = docs.join(several, "doc_id", "left").withColumn("_id", F.when(content > F.col("_first"), further).otherwise(F.col("doc_id")))
+    kept = near_duplicates(numbered.select(F.col("_id").alias("doc_id"), "text")).where("kept and doc_id is not null").select(F.col("doc_id").alias("_id")).distinct()
+    named = numbered.join(kept, "_id", "left_semi").dropDuplicates(["_id"]).select(*docs.columns)
+    return named.unionByName(docs.where("doc_id is null"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
