@@ -121,8 +121,8 @@ def signed_documents(docs: DataFrame, size: int, threshold: float) -> DataFrame:
 
 
 def least_share(threshold: float) -> float:
-    """The share of equal signature values below which a pair is taken for no link: only a quarter of a
-    thousandth of the pairs at the threshold lie below."""
+    """The share of equal signature values below which a pair is taken for no link: of the pairs
+    at a threshold of 0.8 or 0.85, 5 to 8 in 100,000 lie below."""
     return (threshold - 4 * math.sqrt(threshold * (1 - threshold) / HASHES)) * (1 - 1 / 256) + 1 / 256
 
 
