@@ -71,13 +71,14 @@ def call_steps(calls: DataFrame) -> DataFrame:
 
 
 def linked_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per tool call: ``conv_id``, ``step``, ``turn``, ``call_id``, ``fault`` and ``line``.
+    """One row per identified tool call: ``conv_id``, ``step``, ``turn``, ``call_id``, ``fault`` and ``line``.
 
     ``messages`` has ``conv_id``, ``turn``, ``call_id``, ``tool``, ``arguments`` (JSON), ``needs`` (identifiers) and ``text``.
     Rows with a ``tool`` are calls; other rows with a ``call_id`` are results. By ``step``, ``turn``, calls are in
     an order that respects what they need. ``line`` is canonical JSON of the call and its result; it is
     null where ``fault`` tells what is wrong: arguments, an unknown tool, no result, or a circle of needs.
-    Of calls, or results, that repeat an identifier, the first by turn, then content, counts."""
+    Of calls, or results, that repeat an identifier, the first by turn, then content, counts. Rows without
+    ``conv_id`` or ``call_id`` can't be linked and are left out."""
     key = ["conv_id", "call_id"]
     named = messages.where("conv_id is not null and call_id is not null")
     first = lambda rows, *columns: rows.groupBy(*key).agg(F.min(F.struct("turn", *columns)).alias("m"))
