@@ -14,6 +14,8 @@ from qualcube.llm.near_duplicates import near_duplicates
 from qualcube.llm.personal_data import KINDS, listed, personal_spans
 from qualcube.llm.quality_rules import quality_verdicts
 from qualcube.llm.repeated_passages import without_repeats
+from qualcube.llm.sharding import sharded
+from qualcube.llm.token_alignment import aligned_tokens, default_vocabularies
 from qualcube.llm.toxicity import toxicity_scores
 from qualcube.sources.tables import load_table
 from qualcube.sources.workspace import new_run_dir
@@ -74,3 +76,15 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_by_inner_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten largest inner products of every hundredth vector with all others."""
     return top_inner_products(load_table(spark, base_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def even_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in 24 shards of near-equal bytes that keep equal texts together."""
+    return sharded(load_table(spark, base_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def linked_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How a byte-level and a sentence-piece vocabulary part every document, and how common its links are."""
+    return aligned_tokens(load_table(spark, base_dir, "documents"), *default_vocabularies()).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -5,8 +5,8 @@ orders; in each, nodes that agree on the first ``DEPTH`` values form a region, s
 that follow. Neighbours in that order share the longest prefixes, so the depth adapts to the region:
 among them each node finds its likeliest partner. These links are confirmed first, twice, which connects
 large groups without their quadratic number of links. Then all pairs within a region that are not
-connected yet are compared, in blocks where a region is large. Signatures drop hopeless pairs; every
-link is confirmed on the full shingle sets.
+connected yet are compared, in blocks where a region is large, and only links that connect something new
+leave their block. Signatures drop hopeless pairs; every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -122,8 +122,8 @@ def signed_documents(docs: DataFrame, size: int, threshold: float) -> DataFrame:
 
 def least_share(threshold: float) -> float:
     """The share of equal signature values below which a pair is taken for no link: of the pairs
-    at a threshold of 0.8 or 0.85, 5 to 8 in 100,000 lie below."""
-    return (threshold - 4 * math.sqrt(threshold * (1 - threshold) / HASHES)) * (1 - 1 / 256) + 1 / 256
+    at a threshold of 0.8 or 0.85, about 1 in a million lies below."""
+    return (threshold - 5 * math.sqrt(threshold * (1 - threshold) / HASHES)) * (1 - 1 / 256) + 1 / 256
 
 
 def signature_rows(column: pa.Array) -> np.ndarray:
@@ -162,71 +162,118 @@ def _likeliest(members: DataFrame, threshold: float) -> DataFrame:
     return dealt.mapInArrow(compare, "a bigint, b bigint, share double").groupBy("b").agg(F.max_by("a", F.struct("share", "a")).alias("a"))
 
 
-def _unconnected(members: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of nodes that share a region but no ``label``, where signatures leave a chance of a link.
-
-    The nodes of a region are dealt into blocks, and each pair of blocks is compared by itself."""
-    least, orders = least_share(threshold), region_orders(threshold)[:, :DEPTH]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
-        for batch in batches:
-            rows = [np.stack([batch.column(c).to_numpy() for c in ("region", "low", "high", "own", "node", "label")], axis=1), signature_rows(batch.column("signature"))]
-            rows = rows if waiting is None else [np.concatenate(x) for x in zip(waiting, rows)]
-            begins = np.flatnonzero(np.concatenate([[True], (rows[0][1:, :3] != rows[0][:-1, :3]).any(axis=1)]))
-            for start, stop in zip(begins[:-1], begins[1:]):
-                yield from pairs(rows[0][start:stop], rows[1][start:stop])
-            waiting = [x[begins[-1]:] for x in rows]
-        if waiting is not None:
-            yield from pairs(*waiting)
-
-    def pairs(keys: np.ndarray, signature: np.ndarray) -> Iterator[pa.RecordBatch]:
-        region, low, high = keys[0, :3]
-        own, node, label = keys[:, 3:].T
-        split = len(keys) if low == high else int(np.searchsorted(own, high))
-        for i in range(split):
-            near = np.arange(i + 1 if low == high else split, len(keys))
-            near = near[label[near] != label[i]]
-            if len(near):
-                same = signature[near] == signature[i]
-                likely = np.count_nonzero(same, axis=1) >= least * HASHES
-                near, same = near[likely], same[likely]
-                # A pair that shares several regions counts in the first of them.
-                near = near[same[:, orders].all(axis=2).argmax(axis=1) == region & 1023]
-                if len(near):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[near], node[i])), pa.array(np.maximum(node[near], node[i]))], names=["a", "b"])
-
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """The ``members`` of regions with several labels, dealt so that any two of a region meet in one block (``region``,
+    ``low``, ``high``), however large the region is."""
     mixed = members.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("blocks"), F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
     dealt = members.join(mixed.select("region", "blocks"), "region").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    dealt = dealt.select("region", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "label", "signature")
-    dealt = dealt.repartition("region", "low", "high").sortWithinPartitions("region", "low", "high", "own")
-    return dealt.mapInArrow(compare, "a bigint, b bigint").distinct()
+    return dealt.select("region", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "label", "signature")
+
+
+def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rows of one block at a time, from rows sorted by block."""
+    waiting: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        keys = np.stack([batch.column(c).to_numpy() for c in ("region", "low", "high")], axis=1)
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+        for start, stop in zip(cuts[:-1], cuts[1:]):
+            if start < stop and last is not None and (keys[start] != last).any():
+                yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+                waiting = []
+            if start < stop:
+                waiting.append(batch.slice(start, stop - start))
+                last = keys[start]
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+
+
+def _likely(block: pa.RecordBatch, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For rows of a block, later rows with another label whose signatures leave a chance of a link."""
+    least, orders = least_share(threshold), region_orders(threshold)[:, :DEPTH]
+    region, low, high = (block.column(c)[0].as_py() for c in ("region", "low", "high"))
+    own, label = (block.column(c).to_numpy() for c in ("own", "label"))
+    signature = signature_rows(block.column("signature"))
+    for i in range(len(own)):
+        near = np.arange(i + 1, len(own))
+        near = near[(label[near] != label[i]) & ((own[near] != own[i]) | (low == high))]
+        if len(near):
+            same = signature[near] == signature[i]
+            likely = np.count_nonzero(same, axis=1) >= least * HASHES
+            near, same = near[likely], same[likely]
+            # A pair that shares several regions counts in the first of them.
+            near = near[same[:, orders].all(axis=2).argmax(axis=1) == region & 1023]
+            if len(near):
+                yield i, near
+
+
+def _unconnected(members: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Links between nodes that share a region but no ``label``, as many as connect what is linked within each block.
+
+    All pairs of a block are looked at where its rows are, so that rows grow with the nodes and not with their pairs."""
+
+    def hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _each_block(batches):
+            chosen = np.zeros(block.num_rows, bool)
+            for i, near in _likely(block, threshold):
+                chosen[i] = chosen[near] = True
+            if chosen.any():
+                yield block.filter(pa.array(chosen))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _each_block(batches):
+            node, group = (block.column(c).to_numpy() for c in ("node", "label"))
+            group, sets, found = group.copy(), [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles")], []
+            for i, near in _likely(block, threshold):
+                for j in near.tolist():
+                    if group[i] != group[j] and similar(sets[i], sets[j], threshold):
+                        group[group == group[j]] = group[i]
+                        found.append((node[i], node[j]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], names=["a", "b"])
 
+    def sorted_blocks(rows: DataFrame) -> DataFrame:
+        return rows.repartition("region", "low", "high").sortWithinPartitions("region", "low", "high", "own")
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Those of ``pairs`` whose full shingle sets are similar enough."""
+    dealt = _in_blocks(members)
+    left = written(sorted_blocks(dealt).mapInArrow(hopeful, dealt.schema), "unconnected")
+    known = _known_sets(left.select("node").distinct(), docs, nodes, size)
+    return written(sorted_blocks(left.join(known, "node")).mapInArrow(link, "a bigint, b bigint"), "links")
+
+
+def similar(x: np.ndarray, y: np.ndarray, threshold: float) -> bool:
+    """Whether two sorted sets have a Jaccard similarity of ``threshold`` (whole percents) at least."""
     percent = round(100 * threshold)
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def _known_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The full shingle sets of the ``wanted`` nodes."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found, starts = shingle_sets(batch.column("text"), size)
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([found[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary())], names=["node", "shingles"])
 
+    texts = docs.select("doc_id", "text").join(nodes.join(wanted, "node").select("doc_id", "node"), "doc_id")
+    return written(texts.select("node", "text").mapInArrow(sets, "node bigint, shingles binary"), "shingle_sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Those of ``pairs`` whose full shingle sets are similar enough."""
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort()
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= percent * (len(both) - shared))
+            keep = [similar(*(np.frombuffer(s.as_buffer(), np.uint64) for s in both), threshold) for both in zip(batch.column("set_a"), batch.column("set_b"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select("doc_id", "text").join(nodes.join(ends, "node").select("doc_id", "node"), "doc_id")
-    known = written(texts.select("node", "text").mapInArrow(sets, "node bigint, shingles binary"), "shingle_sets")
+    known = _known_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), docs, nodes, size)
     both = pairs.join(known.toDF("a", "set_a"), "a").join(known.toDF("b", "set_b"), "b")
     return written(both.select("a", "b", "set_a", "set_b").mapInArrow(confirm, "a bigint, b bigint"), "links")
 
@@ -247,13 +294,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
     members = written(regions.join(shared, "region").join(first.select("node", "signature"), "node"), "regions")
 
     links, labelled = None, members.withColumn("label", F.col("node"))
-    for every in (False, False, True):
-        pairs = (_unconnected if every else _likeliest)(labelled, threshold)
-        more = _confirmed(written(pairs.select("a", "b"), "pairs"), docs, nodes, size, threshold)
+    for _ in range(2):
+        pairs = written(_likeliest(labelled, threshold).select("a", "b"), "pairs")
+        more = _confirmed(pairs, docs, nodes, size, threshold)
         links = more if links is None else links.unionByName(more)
-        if not every:
-            found = written(connected_components(links), "components")
-            labelled = members.join(found, "node", "left").withColumn("label", F.coalesce("component", "node"))
+        found = written(connected_components(links), "components")
+        labelled = members.join(found, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    links = links.unionByName(_unconnected(labelled, docs, nodes, size, threshold))
 
     found = written(connected_components(links), "components").join(nodes, "node")
     smallest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
