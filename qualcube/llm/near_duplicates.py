@@ -3,8 +3,8 @@
 Texts with the same set of word shingles are one node. Every node's signature is read in several
 orders; in each, nodes that agree on the first ``DEPTH`` values form a region, sorted by the values
 that follow. Neighbours in that order share the longest prefixes, so the depth adapts to the region:
-among them each node finds its likeliest partner. These links are confirmed first, twice, which connects
-large groups without their quadratic number of links. Then all pairs within a region that are not
+among them each node finds its likeliest partner. These links are confirmed first, which connects most of
+a large group without its quadratic number of links. Then all pairs within a region that are not
 connected yet are compared, in blocks where a region is large, and only links that connect something new
 leave their block. Signatures drop hopeless pairs; every link is confirmed on the full shingle sets.
 """
@@ -209,7 +209,7 @@ def _likely(block: pa.RecordBatch, threshold: float) -> Iterator[tuple[int, np.n
 
 
 def _unconnected(members: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Links between nodes that share a region but no ``label``, as many as connect what is linked within each block.
+    """Pairs of labels whose nodes share a region and are linked, as many as connect what is linked within each block.
 
     All pairs of a block are looked at where its rows are, so that rows grow with the nodes and not with their pairs."""
 
@@ -223,13 +223,13 @@ def _unconnected(members: DataFrame, docs: DataFrame, nodes: DataFrame, size: in
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _each_block(batches):
-            node, group = (block.column(c).to_numpy() for c in ("node", "label"))
-            group, sets, found = group.copy(), [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles")], []
+            label = block.column("label").to_numpy()
+            group, sets, found = label.copy(), [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles")], []
             for i, near in _likely(block, threshold):
                 for j in near.tolist():
                     if group[i] != group[j] and similar(sets[i], sets[j], threshold):
                         group[group == group[j]] = group[i]
-                        found.append((node[i], node[j]))
+                        found.append((label[i], label[j]))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], names=["a", "b"])
 
@@ -293,16 +293,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
     shared = regions.groupBy("region").agg(F.count("*").alias("n")).where("n > 1").select("region")
     members = written(regions.join(shared, "region").join(first.select("node", "signature"), "node"), "regions")
 
-    links, labelled = None, members.withColumn("label", F.col("node"))
-    for _ in range(2):
-        pairs = written(_likeliest(labelled, threshold).select("a", "b"), "pairs")
-        more = _confirmed(pairs, docs, nodes, size, threshold)
-        links = more if links is None else links.unionByName(more)
-        found = written(connected_components(links), "components")
-        labelled = members.join(found, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    links = links.unionByName(_unconnected(labelled, docs, nodes, size, threshold))
+    pairs = written(_likeliest(members.withColumn("label", F.col("node")), threshold).select("a", "b"), "pairs")
+    links = _confirmed(pairs, docs, nodes, size, threshold)
+    found = written(connected_components(links), "components")
+    labelled = members.join(found, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    joined = written(connected_components(_unconnected(labelled, docs, nodes, size, threshold)), "components").toDF("label", "joined")
 
-    found = written(connected_components(links), "components").join(nodes, "node")
+    found = nodes.join(found, "node", "left").withColumn("label", F.coalesce("component", "node")).join(joined, "label", "left")
+    found = found.where("component is not null or joined is not null").select("node", "doc_id", F.coalesce("joined", "label").alias("component"))
+    found = written(found, "components")
     smallest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     groups = nodes.join(found.join(smallest, "component").select("node", "component_id"), "node", "left")
     groups = groups.select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
