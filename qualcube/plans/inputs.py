@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualcube.plans import service_requests as sr
+from qualcube.plans.stored import stored
 from qualcube.sources.tables import load_table, with_file_position
 
 
@@ -25,9 +26,6 @@ def raw_offices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def silver_offices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The Silver office dimension. It is a small directory (bounded by the number of
-    offices, not by request volume) that every request job joins and size-checks, so it is
-    cached: Spark matches the same plan to the cached data in later jobs, and recomputes lost
-    blocks from the plan if an executor goes away."""
-    raw = raw_offices(spark, base_dir)
-    return sr.clean_offices(raw, [F.col("_file"), F.col("_row")]).cache()
+    """The Silver office dimension, stored until the directory's file changes: every request job joins it."""
+    return stored(spark, base_dir, "silver_offices", ("offices",),
+                  lambda: sr.clean_offices(raw_offices(spark, base_dir), [F.col("_file"), F.col("_row")]))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualcube.sources.layers import has_committed, read_layer, write_layer
-from qualcube.sources.tables import load_table
+from qualcube.sources.tables import table_path
 from qualcube.sources.workspace import new_run_dir
 
 _written: dict[tuple, str] = {}
@@ -22,10 +22,9 @@ _written: dict[tuple, str] = {}
 
 def input_version(spark: SparkSession, base_dir: str, table: str) -> tuple:
     """How many files a table has and a checksum of their names, sizes and modification times, so that
-    a file replaced in place counts as a change."""
-    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
-    files = load_table(spark, base_dir, table).select(F.xxhash64(*file).alias("file")).distinct()
-    return (base_dir, table, *files.agg(F.count("*"), F.bit_xor("file")).first())
+    a file replaced in place counts as a change. The files are listed, not read."""
+    files = spark.read.format("binaryFile").load(table_path(base_dir, table))
+    return (base_dir, table, *files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 def stored(spark: SparkSession, base_dir: str, name: str, tables: tuple[str, ...],
