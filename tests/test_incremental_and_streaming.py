@@ -1,6 +1,7 @@
 """Incremental merge, Gold refresh, streaming, batch views, medallion reruns and exports."""
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from qualcube.operators.views import answer_views_kpis, answer_views_trends
 from qualcube.plans import dashboard, gold, incremental, medallion, service_requests as sr, silver
 from qualcube.plans.inputs import bronze_requests, silver_offices
 from qualcube.plans.replay import replay_rejected
+from qualcube.sources.keyed_runs import KeyedRuns, covering_runs
 from qualcube.sources.tables import load_table
 from qualcube.streaming import upsert
 
@@ -79,12 +81,28 @@ def test_replay_of_rejected_rows_equals_a_rebuild(spark, small, tmp_path):
     tagged = sr.tag_requests(bronze, offices.where("office_id <= 'OF-0100'"), keep_landed=True)
     rejected = tagged.where("_discard").select("_landed.*", "failed_rules")
     old, full = sr.silver_state(tagged), silver.silver_for(spark, small)
-    new, still, changes = replay_rejected(old, rejected, offices, f"{tmp_path}/first")
-    assert same_rows(sr.silver_requests(new), full)
+    runs = KeyedRuns(f"{tmp_path}/silver", old.schema, "request_id", sr.keep_order())
+    runs.append(old, 0)
+    still, changes = replay_rejected(runs, 1, rejected, offices, f"{tmp_path}/first")
+    assert same_rows(sr.silver_requests(runs.after(spark, 1)), full)
+    assert runs.batch(spark, 1).count() < old.count() / 2
     assert same_rows(still, silver.rejected_requests_quarantine(spark, small))
     assert changes.where("change = 'inserted'").count() == full.count() - old.count() > 0
     assert changes.count() == full.exceptAll(sr.silver_requests(old)).count()
-    assert replay_rejected(new, still, offices, f"{tmp_path}/second")[2].count() == 0
+    assert replay_rejected(runs, 2, still, offices, f"{tmp_path}/second")[1].count() == 0
+
+
+def test_merged_runs_hold_the_best_row_of_each_key(spark, tmp_path):
+    rng, best = random.Random(3), {}
+    runs = KeyedRuns(str(tmp_path / "runs"), spark.createDataFrame([], "id string, rank int, note string").schema, "id", [F.col("rank")])
+    for batch in range(6):
+        rows = {f"k{rng.randrange(40)}": rng.randrange(10_000) for _ in range(0 if batch == 2 else 6)}
+        keys = spark.createDataFrame([(k,) for k in rows], "id string")
+        assert {r.id: r["rank"] for r in runs.matching(keys, batch - 1).collect()} == {k: best[k] for k in rows if k in best}
+        runs.append(spark.createDataFrame([(k, n, None) for k, n in rows.items()], runs.schema), batch)
+        best |= {k: max(n, best.get(k, -1)) for k, n in rows.items()}
+    assert [len(covering_runs(n)) for n in (0, 3, 4, 15, 16, 63)] == [1, 1, 2, 1, 2, 1]
+    assert {r.id: r["rank"] for r in runs.after(spark, 5).collect()} == best
 
 
 def test_batch_views_match_one_view_at_a_time(spark, small):
