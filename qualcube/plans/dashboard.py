@@ -5,9 +5,10 @@ stored dashboard views."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from qualcube.operators import serving as S
-from qualcube.operators.views import answer_views_kpis, answer_views_trends
+from qualcube.operators.views import answer_views_kpis, answer_views_quantiles, answer_views_trends
 from qualcube.plans.gold import cube_for, rows_for
 from qualcube.sources.layers import export_csv, read_csv_export
 from qualcube.sources.tables import load_table
@@ -88,6 +89,10 @@ def dashboard_view_batch_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 def dashboard_view_batch_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly request trend of every stored dashboard view."""
     return answer_views_trends(load_table(spark, base_dir, "dashboard_views"), cube_for(spark, base_dir))
+def dashboard_view_batch_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and p90 resolution hours of every stored dashboard view's requests."""
+    found = answer_views_quantiles(load_table(spark, base_dir, "dashboard_views"), rows_for(spark, base_dir), "resolution_hours", (0.5, 0.9))
+    return found.select("view_id", "n", F.col("quantiles")[0].alias("p50_hours"), F.col("quantiles")[1].alias("p90_hours"))
 
 
 # --- reference SQL (DuckDB), for the default selection: monthly grain, no filters ------------
