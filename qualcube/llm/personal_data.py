@@ -50,6 +50,22 @@ DATE = r"^(?:(?:19|20)[0-9]{2}([.-]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12][0-9]|3[01
 LOOKS = ("shape", "digits", "length", "grouped", "quoted")
 LEAST_PRECISION = 0.98
 
+# Texts are searched in pieces of about 2,000 characters. A piece ends behind a character that no format above
+# contains, or behind a small letter and a space, which none has in a row, so no match is ever cut.
+PIECE = r"(?s).{2000}.*?(?:[^A-Za-z0-9._%+@/=()\x20-]|[a-z]\x20|\z)|.+"
+CONTEXT = 24  # characters before a candidate that may tell what it is
+
+
+def pieces(text: Column) -> Column:
+    """``text`` in pieces: where each lies (``at``), what stands ``before`` it, and its ``text``."""
+    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast("array<struct<at:int,before:string,text:string>>").alias("pieces"))
+
+    def add(done: Column, piece: Column) -> Column:
+        one = F.struct(done["at"].alias("at"), done["before"].alias("before"), piece.alias("text"))
+        return F.struct((done["at"] + F.length(piece)).alias("at"), F.right(piece, F.lit(CONTEXT)).alias("before"), F.concat(done["pieces"], F.array(one)).alias("pieces"))
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), nothing, add, lambda done: done["pieces"])
+
 
 def matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` from left to right, as ``start``, ``end`` (code points, end exclusive) and
@@ -111,16 +127,18 @@ def strict_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
-def candidates(text: Column) -> Column:
-    """What might be a secret or a number of personal data: ``start``, ``end``, how it looks (small numbers for
+def candidates(text: Column, context: Column) -> Column:
+    """What might be a secret or a number of personal data in ``text``, which ``context`` precedes: ``start``, ``end``, how it looks (small numbers for
     its shape, digits, length, whether it is grouped and quoted), ``sure`` (1: evidence says it is personal, 0: it
     is not, null: unclear) and ``held_out`` (1 for a quarter of all, by content)."""
 
+    before_start = lambda s: F.right(F.concat(context, F.substring(text, F.lit(1), s["start"])), F.lit(CONTEXT))
+
     def look(s: Column) -> Column:
         found, n = s["found"], F.length(s["found"])
         digits = F.length(digits_of(found))
         letters = F.length(F.regexp_replace(found, "[^A-Za-z]", ""))
-        before = F.substring(text, F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24)))
+        before = before_start(s)
         quoted = before.rlike("[\"'`]$")
         # A plain word after "token:" is prose, unless it is quoted.
         named = before.rlike(CREDENTIAL) & ((digits > 0) | quoted | found.rlike("[a-z][A-Z]|[_/+=]"))
@@ -135,7 +153,7 @@ def candidates(text: Column) -> Column:
             sure.alias("sure"), F.when(F.crc32(found.cast("binary")) % 4 == 0, 1).otherwise(0).alias("held_out"))
 
     none = F.array().cast("array<struct<start:int,end:int,found:string>>")
-    after_name = lambda s: F.substring(text, F.greatest(s["start"] - 3, F.lit(1)), F.least(s["start"], F.lit(4))).rlike("[:=]|(?i)rer\\s$")
+    after_name = lambda s: F.right(before_start(s), F.lit(4)).rlike("[:=]|(?i)rer\\s$")
     keys = F.filter(matches(text, KEY_LIKE), lambda s: s["found"].rlike("[A-Za-z]") & (s["found"].rlike("[0-9]") | after_name(s)))
     numbers = F.when(text.rlike("[0-9]"), matches(text, NUMBER_LIKE)).otherwise(none)
     accounts = F.when(text.rlike("[A-Z]{2}[0-9]{2}"), matches(text, ACCOUNT)).otherwise(none)
@@ -147,15 +165,20 @@ def _within(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
+def examined(text: Column) -> Column:
+    """The ``pieces`` of a text (null counts as empty) with their ``strict`` spans and ``candidates``."""
+    return F.transform(pieces(F.coalesce(text, F.lit(""))), lambda p: F.struct(
+        p["at"].alias("at"), p["text"].alias("text"), strict_spans(p["text"]).alias("strict"), candidates(p["text"], p["before"]).alias("candidates")))
+
+
 def selected_looks(docs: DataFrame) -> list[tuple[int, ...]]:
     """The looks (values of ``LOOKS``) whose unclear candidates are selected.
 
     There are at most 4 * 6 * 4 * 2 * 2 looks. Boosted trees are trained on the counts of settled candidates
     clear of strict spans. The threshold is the lowest one that keeps the precision among those held out; looks
     that no settled candidate has are never selected."""
-    found = docs.select(candidates(F.col("text")).alias("c"), strict_spans(F.col("text")).alias("s")).where(F.size("c") > 0)
-    settled = F.filter("c", lambda c: c["sure"].isNotNull() & ~_within(c, F.col("s")))
-    rows = found.select(F.inline(settled)).groupBy(*LOOKS, "held_out", F.col("sure").cast("double").alias("label")).agg(F.count("*").cast("double").alias("n"))
+    settled = F.transform(examined(F.col("text")), lambda p: F.filter(p["candidates"], lambda c: c["sure"].isNotNull() & ~_within(c, p["strict"])))
+    rows = docs.select(F.inline(F.flatten(settled))).groupBy(*LOOKS, "held_out", F.col("sure").cast("double").alias("label")).agg(F.count("*").cast("double").alias("n"))
     rows = written(rows.coalesce(1), "personal_looks")
     taught = rows.where("held_out = 0")
     if taught.select("label").distinct().count() < 2:
@@ -174,20 +197,32 @@ def selected_looks(docs: DataFrame) -> list[tuple[int, ...]]:
     return sorted({tuple(r[name] for name in LOOKS) for r in scored if r.p >= least})
 
 
-def personal_spans(docs: DataFrame) -> DataFrame:
-    """``docs`` (with ``text``; null counts as empty) and ``strict`` and ``secrets``: arrays of ``start``, ``kind``,
-    ``end`` in order. Secrets are the candidates that evidence or their looks select, clear of strict spans and
-    of each other. Columns with these names are replaced."""
+def _found(docs: DataFrame) -> Column:
+    """The pieces of ``text`` with their ``strict`` spans and ``secrets``, by places within the piece."""
     looks = selected_looks(docs)
-    rows = docs.drop("strict", "secrets").withColumn("strict", strict_spans(F.coalesce("text", F.lit(""))))
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
     code = lambda c: reduce(lambda total, name: total * 8 + c[name], LOOKS, F.lit(0))
     chosen = [reduce(lambda total, value: total * 8 + value, look, 0) for look in looks]
     personal = lambda c: F.coalesce(c["sure"] == 1, code(c).isin(chosen) if chosen else F.lit(False))
-    clear = F.filter(candidates(F.coalesce("text", F.lit(""))), lambda c: personal(c) & ~_within(c, F.col("strict")))
-    ordered = F.sort_array(_of_kind(clear, len(KINDS)))
-    apart = F.aggregate(ordered, none, lambda done, c: F.when((F.size(done) > 0) & (F.element_at(F.concat(F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("kind"), F.lit(0).alias("end"))), done), -1)["end"] > c["start"]), done).otherwise(F.concat(done, F.array(c))))
-    return rows.withColumn("secrets", apart)
+    free = lambda done, c: (F.size(done) == 0) | (F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) <= c["start"])
+
+    def secrets(p: Column) -> Column:
+        clear = F.filter(p["candidates"], lambda c: personal(c) & ~_within(c, p["strict"]))
+        return F.aggregate(F.sort_array(_of_kind(clear, len(KINDS))), none, lambda done, c: F.when(free(done, c), F.concat(done, F.array(c))).otherwise(done))
+
+    return F.transform(examined(F.col("text")), lambda p: F.struct(p["at"].alias("at"), p["text"].alias("text"), p["strict"].alias("strict"), secrets(p).alias("secrets")))
+
+
+def personal_spans(docs: DataFrame) -> DataFrame:
+    """``docs`` (with ``text``; null counts as empty) and ``strict`` and ``secrets``: arrays of ``start``, ``kind``,
+    ``end`` in order. Secrets are the candidates that evidence or their looks select, clear of strict spans and
+    of each other. Columns with these names are replaced."""
+    def placed(name: str) -> Column:
+        moved = lambda p: F.transform(p[name], lambda s: F.struct((s["start"] + p["at"]).alias("start"), s["kind"].alias("kind"), (s["end"] + p["at"]).alias("end")))
+        return F.flatten(F.transform("pieces", moved)).alias(name)
+
+    row = F.struct(*docs.drop("strict", "secrets").columns).alias("row")
+    return docs.select(row, _found(docs).alias("pieces")).select("row.*", placed("strict"), placed("secrets"))
 
 
 def listed(spans: Column) -> Column:
@@ -198,18 +233,16 @@ def listed(spans: Column) -> Column:
 
 def redacted(docs: DataFrame) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind, as in ``[EMAIL]``; a null text stays null."""
-    found = personal_spans(docs)
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in (*KINDS, "secret")))
-    text = F.col("text")
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
-    def add(done: Column, s: Column) -> Column:
-        # Spans of two kinds may overlap: the later one then only adds what the earlier left.
-        gap = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["parts"], F.array(gap, F.element_at(names, s["kind"] + 1))).alias("parts"))
+    def clean(p: Column) -> Column:
+        def add(done: Column, s: Column) -> Column:
+            # Spans of two kinds may overlap: the later one then only adds what the earlier left.
+            gap = F.substring(p["text"], done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
+            return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["text"], gap, F.element_at(names, s["kind"] + 1)).alias("text"))
 
-    def finish(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+        rest = lambda done: F.concat(done["text"], F.substring(p["text"], done["at"] + 1, F.length(p["text"])))
+        return F.aggregate(F.sort_array(F.concat(p["strict"], p["secrets"])), start, add, rest)
 
-    spans = F.sort_array(F.concat("strict", "secrets"))
-    return found.withColumn("text", F.when(F.size(spans) > 0, F.aggregate(spans, start, add, finish)).otherwise(text)).drop("strict", "secrets")
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), F.array_join(F.transform(_found(docs), clean), "")))
