@@ -20,13 +20,23 @@ from qualcube.llm.tables import written
 KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
+def same_value(a: Any, b: Any) -> bool:
+    """Whether two JSON values are equal. Unlike in Python, true isn't 1."""
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(map(same_value, a, b))
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(same_value(a[k], b[k]) for k in a)
+    return isinstance(a, bool) == isinstance(b, bool) and a == b
+
+
 def fault(value: Any, schema: dict, at: str = "arguments") -> str | None:
-    """What is wrong with ``value`` by a JSON schema of ``type``, ``enum``, ``required``, ``properties``,
+    """What is wrong with ``value`` by a JSON schema of ``type`` (one or a list), ``enum``, ``required``, ``properties``,
     ``additionalProperties`` and ``items``; None if nothing is."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, KINDS[kind]) or isinstance(value, bool) and kind != "boolean"):
-        return f"{at}: not of type {kind}"
-    if "enum" in schema and value not in schema["enum"]:
+    kinds = schema.get("type", ())
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, KINDS.get(k, ())) and isinstance(value, bool) == (k == "boolean") for k in kinds):
+        return f"{at}: not of type {' or '.join(kinds)}"
+    if "enum" in schema and not any(same_value(value, allowed) for allowed in schema["enum"]):
         return f"{at}: not an allowed value"
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -43,8 +53,10 @@ def fault(value: Any, schema: dict, at: str = "arguments") -> str | None:
 
 
 def canonical(value: Any) -> str:
-    """JSON with sorted keys and no spaces. Values without a JSON form, such as NaN, raise ValueError."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    """JSON with sorted keys and no spaces. Values without a JSON form, such as NaN or half a surrogate pair, raise ValueError."""
+    line = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    line.encode()
+    return line
 
 
 def call_steps(calls: DataFrame) -> DataFrame:
@@ -94,6 +106,7 @@ def linked_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
                 line = None
                 try:
                     arguments = json.loads(r.arguments or "null")
+                    canonical(arguments)
                     wrong = fault(arguments, schemas[r.tool]) if r.tool in schemas else "tool: unknown"
                     wrong = wrong or ("result: missing" if pd.isna(r.answered) else "needs: circular" if pd.isna(r.step) else None)
                     if not wrong:
