@@ -1,4 +1,4 @@
-"""Reviews of how requests end, come back and change: closure curves, repeat contacts, restated figures."""
+"""Reviews of how requests end, come back and change: closure curves, repeat contacts, restated figures, demand."""
 
 from __future__ import annotations
 
@@ -85,6 +85,35 @@ def monthly_kpi_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
     return restatements(sr.valid_requests(tagged), landed_requests(spark, base_dir).agg(F.to_date(F.max("ingested_at"))).scalar())
 
 
+def demand_forecast(silver: DataFrame, first: str, months: int = 6) -> DataFrame:
+    """Requests to expect per category in each of up to twelve ``months`` from the month start ``first`` on, beside the
+    true number and that of a year earlier.
+
+    A month's requests of the year before, over all categories, are shared out by each category's part of the last
+    twelve months. Pooling keeps the season and drops the chance of single months. Only requests created before
+    ``first`` count, and only categories that had any; those without one in the last twelve months get 0."""
+    start = F.lit(first).cast("date")
+    counts = silver.where("created_at is not null").groupBy(F.struct("category").alias("of"), F.trunc("created_at", "month").alias("month")).agg(F.count("*").alias("n"))
+    past = counts.where(F.col("month") < start)
+    year = past.where(F.col("month") >= F.add_months(start, -12))
+    shares = past.groupBy("of").agg(F.sum(F.when(F.col("month") >= F.add_months(start, -12), F.col("n")).otherwise(0)).alias("year"))
+    ahead = shares.select("of", "year", F.explode(F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda i: F.add_months(start, i))).alias("month_start"))
+    season = year.groupBy(F.add_months("month", 12).alias("month_start")).agg(F.sum("n").alias("season"))
+    earlier = year.select("of", F.add_months("month", 12).alias("month_start"), F.col("n").alias("last_year"))
+    actual = counts.where(F.col("month") >= start).select("of", F.col("month").alias("month_start"), F.col("n").alias("actual"))
+    joined = ahead.join(season, "month_start", "left").join(earlier, ["of", "month_start"], "left").join(actual, ["of", "month_start"], "left")
+    total = year.agg(F.sum("n")).scalar()
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return joined.select(
+        "of.category", "month_start", F.coalesce(F.try_divide(F.col("season").cast("double") * F.col("year"), total), F.lit(0.0)).alias("forecast_requests"),
+        count("actual").alias("actual_requests"), count("last_year").alias("last_year_requests"))
+
+
+def category_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly requests to expect per category in the second half of 2025, with what really came."""
+    return demand_forecast(stored_silver(spark, base_dir), "2025-07-01")
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------------
 
 CATEGORY_CLOSURE_CURVE_SQL = with_layers("""

@@ -117,3 +117,23 @@ def test_closures_and_repeat_contacts_by_hand(spark):
     assert curve == [("x", 1, 3, 1, pytest.approx(2 / 3)), ("x", 3, 1, 1, 0.0)]
     again = {(r.category, str(r.month_start)): (r.total_requests, r.repeated_requests) for r in reviews.repeat_contacts(table).collect()}
     assert again == {("x", "2024-01-01"): (4, 2), (None, "2024-03-01"): (1, 0)}
+
+
+def test_forecast_beats_last_year_and_ignores_what_came_later(spark, medium):
+    table = silver.stored_silver(spark, medium)
+    found = reviews.demand_forecast(table, "2025-07-01").collect()
+    assert len(found) == 6 * table.where("created_at < '2025-07-01'").select("category").distinct().count()
+    error = lambda column: sum(abs(r[column] - r.actual_requests) for r in found)
+    assert error("forecast_requests") <= error("last_year_requests")
+    forecasts = lambda rows: {(r.category, r.month_start): r.forecast_requests for r in rows}
+    blind = reviews.demand_forecast(table.where("created_at < '2025-07-01'"), "2025-07-01").collect()
+    assert forecasts(blind) == forecasts(found) and not any(r.actual_requests for r in blind)
+
+
+def test_forecast_by_hand(spark):
+    # Made-up requests: one category is new, one has stopped, one is unknown.
+    days = [("a", "2024-07-03")] * 3 + [("a", "2025-01-05"), (None, "2024-07-09"), (None, "2025-07-30"), ("old", "2023-07-01"), ("new", "2025-07-02"), ("a", None)]
+    table = spark.createDataFrame(days, "category string, created_at string").withColumn("created_at", F.to_date("created_at"))
+    got = {(r.category, r.month_start.month): tuple(r)[2:] for r in reviews.demand_forecast(table, "2025-07-01", 2).collect()}
+    assert got == {("a", 7): (3.2, 0, 3), ("a", 8): (0.0, 0, 0), (None, 7): (0.8, 1, 1), (None, 8): (0.0, 0, 0), ("old", 7): (0.0, 0, 0), ("old", 8): (0.0, 0, 0)}
+    assert reviews.demand_forecast(table.limit(0), "2025-07-01").count() == 0
