@@ -47,9 +47,9 @@ def redact(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The mix of all sources: each document as often as the mix takes it."""
     taken = mixed(docs).where("copies > 0").groupBy(F.col("doc_id").alias("d"), F.col("source").alias("s")).agg(F.max("copies").alias("copies"))
-    same = F.col("doc_id").eqNullSafe(F.col("d")) & F.col("source").eqNullSafe(F.col("s"))
-    copies = docs.join(taken, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return copies.select(*docs.columns)
+    same = F.col("row.doc_id").eqNullSafe(F.col("d")) & F.col("row.source").eqNullSafe(F.col("s"))
+    rows = docs.select(F.struct(*docs.columns).alias("row")).join(taken, same)
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
