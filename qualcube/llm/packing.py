@@ -9,6 +9,7 @@ fewer groups and packed again, for as long as that saves sequences.
 
 from __future__ import annotations
 
+import itertools
 import math
 import zlib
 from collections.abc import Iterator
@@ -104,20 +105,20 @@ def _pack_groups(pieces: DataFrame, capacity: int, groups: int, turn: int) -> Da
         if len(filled) == fewest_bins(sizes, capacity):
             settled |= np.arange(len(filled)) != np.argmin(filled)
         return rows.drop(columns="_group").assign(
-            sequence_id=(turn << 58) + (key[0] << 26) + bins, offset=offsets, settled=settled[bins])
+            sequence_id=(turn << 50) + (key[0] << 26) + bins, offset=offsets, settled=settled[bins])
 
     schema = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes)
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.lit(turn), F.monotonically_increasing_id()), F.lit(groups)))
     return written(dealt.groupBy("_group").applyInPandas(pack_group, f"{schema}, {SEQUENCE}"), "packing")
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, group_rows: int = 100_000, most_turns: int = 6) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, group_rows: int = 100_000) -> DataFrame:
     """Give every row of ``pieces`` a place: ``sequence_id`` and ``offset``, so that no sequence
     holds more than ``capacity`` and each is filled from 0 without gaps.
 
     ``length`` is the row's size, from 1 to ``capacity``; other columns stay as they are, equal rows
-    are packed one by one. A group holds about ``group_rows`` rows whatever the input's size. An
-    exchange that saves no sequence ends the search, as does the turn ``most_turns``.
+    are packed one by one. A group holds about ``group_rows`` rows whatever the input's size. The
+    search ends with the first exchange that saves no sequence.
     """
     place = ("sequence_id", "offset")
     whole = pieces.where(F.col("length") == capacity).select(
@@ -125,7 +126,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_rows: int = 100_000, mos
     rest = pieces.where(F.col("length") < capacity)
     layout = _pack_groups(rest, capacity, math.ceil(rest.count() / group_rows) or 1, 0)
     done = [whole]
-    for turn in range(1, most_turns):
+    for turn in itertools.count(1):
         still_open = layout.where(~F.col("settled"))
         rows, used = still_open.agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
         if used < 2:
