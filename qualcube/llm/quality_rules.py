@@ -18,8 +18,6 @@ FEATURES = ("x0", "x1", "x2", "x3")
 SUBSET = 0.75  # of a group's vectors form its compact part
 LEAST_SPREAD = (0.3, 0.05, 0.05, 0.15)  # standard deviations below which a feature isn't judged
 CUTOFF = 32.0  # squared distance; all but 2 in a million vectors of a normal distribution lie below
-LEAST_GROUP = 100
-MOST_STEPS = 8
 
 
 def _held(df: DataFrame, **columns: Column) -> DataFrame:
@@ -84,16 +82,17 @@ def _distance() -> Column:
 
 def _compact(measured: DataFrame, keys: list[str]) -> DataFrame:
     """The share ``SUBSET`` of each group with the smallest ``d``."""
-    bound = measured.groupBy(*keys).agg(F.percentile_approx("d", F.lit(SUBSET), F.lit(10_000)).alias("bound"))
+    bound = written(measured.groupBy(*keys).agg(F.percentile_approx("d", F.lit(SUBSET), F.lit(10_000)).alias("bound")), "bounds")
     return measured.join(bound, keys).where(F.col("d") <= F.col("bound"))
 
 
 def compact_estimates(vectors: DataFrame) -> DataFrame:
-    """The estimates with the smallest covariance determinant per ``part``, and ``scale``, which makes the
-    median distance that of a normal distribution.
+    """The estimates with the smallest covariance determinant per ``part``, ``scale``, which makes the median
+    distance that of a normal distribution, and ``n``, the number of vectors.
 
     The search starts from several subsets: the middle by all features, and by each one alone. Two
-    steps tell which start leads to the smallest determinant, and further steps refine that one."""
+    steps tell which start leads to the smallest determinant, and further steps refine that one until
+    the determinants shrink no more."""
     quartiles = vectors.groupBy("part").agg(*(F.percentile_approx(x, F.lit([0.25, 0.5, 0.75]), F.lit(10_000)).alias(f"q_{x}") for x in FEATURES))
     away = [F.pow((F.col(x) - F.col(f"q_{x}")[1]) / (F.col(f"q_{x}")[2] - F.col(f"q_{x}")[0] + s), 2) for x, s in zip(FEATURES, LEAST_SPREAD)]
     starts = F.posexplode(F.array(sum(away, F.lit(0.0)), *away)).alias("start", "d")
@@ -104,14 +103,14 @@ def compact_estimates(vectors: DataFrame) -> DataFrame:
     best = F.row_number().over(Window.partitionBy("part").orderBy("log_det", "start"))
     found = found.withColumn("best", best).where("best = 1").drop("best", "start")
     last = None
-    for _ in range(MOST_STEPS):
+    while True:
         measured = vectors.join(found, "part").select("part", *FEATURES, _distance().alias("d"))
         found = written(_group_estimates(_compact(measured, ["part"]), ["part"]), "estimates")
         total = found.agg(F.sum("log_det")).first()[0]
-        if last is not None and total > last - 1e-6 * abs(last):
+        if total is None or last is not None and not total < last - 1e-6 * abs(last):
             break
         last = total
-    median = vectors.join(found, "part").groupBy("part").agg(F.percentile_approx(_distance(), F.lit(0.5), F.lit(10_000)).alias("median"))
+    median = vectors.join(found, "part").groupBy("part").agg(F.percentile_approx(_distance(), F.lit(0.5), F.lit(10_000)).alias("median"), F.count("*").alias("n"))
     return written(found.join(median, "part").withColumn("scale", F.greatest(F.col("median") / 3.357, F.lit(1.0))), "estimates")
 
 
@@ -119,8 +118,10 @@ def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """Statistics of every row of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``), ``base_failed``, ``distance`` and ``kept``.
 
     A text fails plainly with under 50 words or with over half of them in repeated runs; others are
-    judged within their language and source, or with the rest of the language where those have under
-    ``LEAST_GROUP`` documents. A null text has no words; null languages and sources are groups of their own."""
+    judged within their language and source. Estimates from few documents are uncertain, so a distance counts as
+    in a t distribution with as many degrees of freedom as the group has documents: what is far off in a large
+    group may pass in a small one, and a single document always does. A null text has no words; null languages
+    and sources are groups of their own."""
     stats = text_statistics(docs.select("doc_id", "text", "lang", "source"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     words = F.greatest("n_words", F.lit(1))
@@ -128,11 +129,8 @@ def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
         "base_failed": failed, "x0": F.log1p("n_words"), "x1": F.log(F.greatest("word_chars", F.lit(1)) / words),
         "x2": F.sqrt(F.col("n_symbols") / F.greatest("word_chars", F.lit(1))), "x3": F.sqrt(F.col("n_repeat_words") / words),
     }), "text_statistics")
-    sizes = stats.where(~F.col("base_failed")).groupBy("lang", "source").agg(F.count("*").alias("n"))
-    part = F.when(F.col("n") >= LEAST_GROUP, F.xxhash64("lang", F.lit(1), "source")).otherwise(F.xxhash64("lang", F.lit(0)))
-    parts = sizes.select(F.col("lang").alias("l"), F.col("source").alias("s"), part.alias("part"))
-    placed = stats.join(parts, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left").drop("l", "s")
+    placed = stats.withColumn("part", F.xxhash64("lang", F.lit(1), "source"))
     estimates = compact_estimates(written(placed.where(~F.col("base_failed")).select("part", *FEATURES), "vectors"))
-    judged = placed.join(estimates, "part", "left").withColumn("distance", _distance() / F.col("scale"))
+    judged = placed.join(estimates, "part", "left").withColumn("distance", F.col("n") * F.log1p(_distance() / F.col("scale") / F.col("n")))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
                          (~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True))).alias("kept"))
