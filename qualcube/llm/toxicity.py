@@ -27,7 +27,6 @@ from qualcube.llm.words import split_words, text_slices
 BEGINNINGS = (3, 4, 5, 6, None)  # letters; None: the whole word
 MARKS = "\"'()[]{}<>*#_-.,:;!?%&$|¡¿«»„“”‘’"
 LEXICONS = 12  # with the patterns, votes stay below 2 ** 14 combinations
-MOST_TERMS = 400
 SAMPLE_ROWS = 20_000
 
 
@@ -62,13 +61,13 @@ def _term_counts(sample: DataFrame) -> DataFrame:
 
 def _marked_terms(counts: DataFrame, toxic: int, other: int) -> pd.DataFrame:
     """The beginnings that occur in toxic documents more often than chance among so many explains, the
-    clearest first."""
+    clearest first. Their number grows only with the sample's vocabulary."""
     base = toxic / (toxic + other)
     share = F.col("toxic") / (F.col("toxic") + F.col("other"))
     gain = F.col("toxic") * F.log(share / base) + F.when(F.col("other") > 0, F.col("other") * F.log((1 - share) / (1 - base))).otherwise(0.0)
     least = math.log(max(counts.count(), 1)) + 1
     rows = counts.where((F.col("toxic") > 0) & (share > base)).withColumn("gain", gain).where(F.col("gain") > least)
-    return rows.orderBy(F.desc("gain"), "term").limit(MOST_TERMS).toPandas()
+    return rows.orderBy(F.desc("gain"), "term").toPandas()
 
 
 class Voters:
@@ -158,12 +157,16 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
             found = voters.found(batch.column("text"))
             v = voters.votes(batch.column("text"), found)
             p = 1 / (1 + np.exp(-np.clip(yes[0] + v @ yes[1:] + ~v @ no[1:], -30, 30)))
-            yield pa.RecordBatch.from_arrays([pa.array(found.astype(float).tolist(), pa.list_(pa.float64())), pa.array(p)], names=["found", "p"])
-
-    judged = written(sample.select("text").mapInArrow(posterior, "found array<double>, p double"), "toxic_judged")
-    # Each document counts as toxic with its probability and as not toxic with the rest.
-    cases = F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight")))
-    both = judged.select(array_to_vector("found").alias("features"), F.explode(cases).alias("x")).select("features", "x.*")
+            held = pa.array([np.flatnonzero(row) for row in found], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([held, pa.array(p)], names=["found", "p"])
+
+    judged = sample.select("text").mapInArrow(posterior, "found array<int>, p double")
+    # Each document counts as toxic with its probability and as not toxic with the rest. Documents with the same terms,
+    # most of all those without any, are one row of training data.
+    alike = written(judged.groupBy("found").agg(F.sum("p").alias("yes"), F.sum(1 - F.col("p")).alias("no")), "toxic_judged")
+    cases = F.array(F.struct(F.lit(1.0).alias("label"), F.col("yes").alias("weight")), F.struct(F.lit(0.0).alias("label"), F.col("no").alias("weight")))
+    features = F.transform(F.sequence(F.lit(0), F.lit(len(terms) - 1)), lambda i: F.array_contains("found", i).cast("double"))
+    both = alike.select(array_to_vector(features).alias("features"), F.explode(cases).alias("x")).select("features", "x.*")
     model = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False).fit(both)
     slope, base = model.coefficients.toArray(), float(model.intercept)
 
