@@ -66,6 +66,18 @@ def test_a_run_that_fails_its_checks_leaves_the_published_one(spark, small, tmp_
     assert served(spark, root) == good and read_layer(spark, f"{good.path}/gold/kpi_cube").where("is_lifetime = 0").count() > 0
 
 
+def test_a_run_cleans_its_requests_once(spark, small, tmp_path, monkeypatch):
+    read, write = {}, medallion.write_metrics
+
+    def noting(df, path):
+        read[path.rsplit("/", 1)[1]] = df.inputFiles()
+        return write(df, path)
+
+    monkeypatch.setattr(medallion, "write_metrics", noting)
+    medallion.run_pipeline(spark, small, str(tmp_path), "2024-06-30")
+    assert read["quality_log"] and all("/cleaned/" in f for f in read["quality_log"])
+
+
 def test_view_quantiles_stay_within_their_rank_error(spark, small):
     views = load_table(spark, small, "dashboard_views")
     rows = gold.rows_for(spark, small)
