@@ -15,14 +15,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from qualcube.llm.words import ranges, split_words
+from qualcube.llm.words import ranges, split_words, word_list
 
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # Marks that end a word: the tokenizer always parts them from the letters before them.
 END_MARKS = f"([{LETTERS}])([!#$%&*,.:;?|]+)([ \\t\\n\\r]|$)"
 ONE_UNIT = re.compile(f"[{LETTERS}]+|[!#$%&*,.:;?|]+")
 KEPT_WORDS = 700_000
+UNITS_AT_ONCE = 500
 
 
 @cache
@@ -37,6 +39,10 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        # Units are whole already, so they need none of the file's slow expressions that change and split texts.
+        self.units = Tokenizer.from_file(path)
+        self.units.normalizer = None
+        self.units.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         suffix = json.loads(self.tokenizer.to_str())["model"]["end_of_word_suffix"]
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -58,9 +64,9 @@ class WordTokenizer:
     def _learn(self, words: list[str]) -> None:
         single = [ONE_UNIT.fullmatch(w) is not None for w in words]
         units = list(compress(words, single))
-        for k in range(0, len(units), 5_000):
-            part = units[k:k + 5_000]
-            encoded, = self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)
+        for k in range(0, len(units), UNITS_AT_ONCE):
+            part = units[k:k + UNITS_AT_ONCE]
+            encoded, = self.units.encode_batch_fast([" ".join(part).lower()], add_special_tokens=False)
             ids = np.asarray(encoded.ids, dtype=np.uint32)
             self._keep(part, ids, np.diff(np.flatnonzero(self.last[ids]), prepend=-1))
         others = [w for w, one in zip(words, single) if not one]
@@ -72,7 +78,7 @@ class WordTokenizer:
         """All ids, one text after another, and where each text's ids start (one entry more than
         there are texts). ``end_id`` follows each text; a null text counts as an empty one."""
         vocabulary, codes, starts = split_words(pc.replace_substring_regex(texts, END_MARKS, r"\1 \2 \3"))
-        words = vocabulary.to_pylist()
+        words = word_list(vocabulary)
         places = list(map(self.known.get, words))
         new = [i for i, place in enumerate(places) if place is None]
         before, size = len(self.known), self.size

@@ -44,6 +44,13 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return vocabulary, codes, starts
 
 
+def word_list(words: pa.Array) -> list[str]:
+    """``words`` as Python strings. They hold no space, so cutting one long string does it, much faster than one by one."""
+    if not len(words):
+        return []
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py().split(" ")
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices ``start, start + 1, ...`` of each range, one range after another."""
     ends = np.cumsum(lengths, dtype=np.int64)
