@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from qualcube.plans import gold, service_requests as sr, silver
 from qualcube.plans.inputs import bronze_requests, silver_offices
+from tests.helpers import OFFICES, bronze
 
 
 def within_rank_bound(sorted_values, q, reported, err=0.01):
@@ -55,3 +56,13 @@ def test_dropped_rows_reconcile_with_silver(spark, small):
     for r in dropped.select("request_id", "winner_source_file", "winner_line_no", "source_file", "line_no").collect():
         assert (r["request_id"], r["winner_source_file"], r["winner_line_no"]) in winners
         assert (r["source_file"], r["line_no"]) != (r["winner_source_file"], r["winner_line_no"])
+
+
+def test_dropped_rows_are_cleaned_once(spark, tmp_path):
+    landed = bronze(spark, [{"request_id": "REQ-00000000001"}, {"request_id": "REQ-00000000001", "created_at": "2024-03-11"}])
+    landed.write.parquet(f"{tmp_path}/service_requests.parquet")
+    spark.createDataFrame(OFFICES, list(sr.OFFICE_COLUMNS)).write.parquet(f"{tmp_path}/offices.parquet")
+    dropped = silver.dedup_dropped_rows(spark, str(tmp_path))
+    assert [(r.line_no, r.winner_line_no) for r in dropped.collect()] == [(1, 2)]
+    # Both sides of the join read the cleaned rows, neither cleans the landed ones again.
+    assert not [f for f in dropped.inputFiles() if "service_requests" in f]
